@@ -65,3 +65,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per session).
+
+    Code that runs Python on executors (record files, pandas functions)
+    refers to this package by module path.  The package is zipped into the
+    shared work folder and added with ``addPyFile``, the same as passing it
+    to ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_clicktable_shipped", False):
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.join(new_work_dir(spark, "pyfiles"), "clicktable")
+    archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(package_dir), base_dir="clicktable")
+    sc.addPyFile(archive)
+    sc._clicktable_shipped = True
