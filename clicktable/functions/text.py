@@ -1,10 +1,11 @@
 """String expressions with Python-like whitespace rules.
 
-Spark's ``trim`` only removes spaces, and ``split`` on a string with leading
-blanks yields an empty first element.  The log grammar treats space, tab, CR
-and LF alike, so these helpers use explicit regular expressions.  ``\\A`` and
-``\\z`` anchor at the true ends of the string (``$`` would also match before
-a final line break).
+Spark's one-argument ``trim`` only removes spaces, and ``split`` on a string
+with leading blanks yields an empty first element.  The text formats treat
+space, tab, CR and LF alike, so stripping uses ``btrim`` with that character
+set (native and cheap, no regular expression), and splitting uses an
+explicit character class.  Regular expressions anchor with ``\\A`` / ``\\z``
+(``$`` would also match before a final line break).
 """
 
 from __future__ import annotations
@@ -13,12 +14,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The four white-space characters the text formats recognise.
+WS_CHARS = " \t\r\n"
 WS = r"[ \t\r\n]"
+# A white-space separated list of integer texts (possibly empty), matched in
+# one linear pass: digits and blanks never compete for the same character.
+INTEGER_LIST = r"\A([+-]?[0-9]+([ \t\r\n]+[+-]?[0-9]+)*)?\z"
 
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing space, tab, CR and LF."""
-    return F.regexp_replace(col, rf"\A{WS}+|{WS}+\z", "")
+    return F.btrim(col, F.lit(WS_CHARS))
 
 
 def split_ws(col: Column) -> Column:

@@ -38,15 +38,23 @@ def _token_decimal(token: Column) -> Column:
 
 
 def token_slot(token: Column) -> Column:
-    """Bits above 54 of an in-range token as int; null otherwise."""
+    """Bits above 54 of an in-range token as int; null otherwise.
+
+    Tokens below 2**63 take a cheap ``bigint`` path; only larger ones (slots
+    512 to 1023, or out of range) go through ``decimal(20, 0)``.
+    """
+    n = token.try_cast("bigint")
     dec = _token_decimal(token)
-    return F.when(token_in_range(token), F.floor(dec / F.lit(VALUE_SPAN)).cast("int"))
+    wide = F.when(token_in_range(token), F.floor(dec / F.lit(VALUE_SPAN)).cast("int"))
+    return F.when(n.isNull(), wide).when(n >= 0, F.shiftright(n, VALUE_BITS).cast("int"))
 
 
 def token_value(token: Column) -> Column:
     """Low 54 bits of an in-range token as bigint; null otherwise."""
+    n = token.try_cast("bigint")
     dec = _token_decimal(token)
-    return F.when(token_in_range(token), (dec % F.lit(VALUE_SPAN)).cast("bigint"))
+    wide = F.when(token_in_range(token), (dec % F.lit(VALUE_SPAN)).cast("bigint"))
+    return F.when(n.isNull(), wide).when(n >= 0, n.bitwiseAND(F.lit(VALUE_MASK)))
 
 
 def pack_token(slot: Column, value: Column) -> Column:

@@ -85,3 +85,16 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(package_dir), base_dir="clicktable")
     sc.addPyFile(archive)
     sc._clicktable_shipped = True
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when it arrives in too few partitions.
+
+    A large input made of many files already has enough partitions and is
+    returned unchanged; a single-file input (one Parquet row group is one
+    task) is spread so that CPU-heavy parsing runs on every core.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
