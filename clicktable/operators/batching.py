@@ -59,7 +59,8 @@ def train_valid_split(df: DataFrame, key: str, test_size: float = 0.33, seed: in
 
 def repeat_epochs(df: DataFrame, key: str, epochs: int = 5, seed: int = 42) -> DataFrame:
     """One row per (row, epoch) with ``position`` in that epoch's own seeded order."""
-    replayed = df.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).cast("int"))
+    replayed = df.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+    replayed = replayed.withColumn("epoch", F.col("epoch").cast("int"))
     return shuffle_positions(replayed, key, seed, group_cols=["epoch"], salts=[F.col("epoch")])
 
 
