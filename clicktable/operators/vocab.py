@@ -79,15 +79,19 @@ def rank_in_order(
     last = order_cols[-1]
     bucket_cols = [*order_cols[:-1], "_bucket"]
     bucketed = df.withColumn("_bucket", F.substring(F.col(last), 1, prefix_len))
-    sizes = bucketed.groupBy(*group_cols, *bucket_cols).agg(F.count(F.lit(1)).alias("_size"))
+    # Number rows and count them in one window over (group, bucket): both
+    # branches below then read the same shuffle, which Spark reuses.
+    in_bucket = Window.partitionBy(*group_cols, *bucket_cols)
+    ranked = bucketed.withColumns(
+        {"_local": F.row_number().over(in_bucket.orderBy(F.col(last))), "_size": F.count(F.lit(1)).over(in_bucket)}
+    )
+    sizes = ranked.filter(F.col("_local") == 1).select(*group_cols, *bucket_cols, "_size")
     before = Window.partitionBy(*group_cols).orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*group_cols, *bucket_cols, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy(*group_cols, *bucket_cols).orderBy(F.col(last)))
-    ranked = bucketed.withColumn("_local", local)
     return (
         ranked.join(offsets, [*group_cols, *bucket_cols])
         .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_bucket", "_local", "_offset")
+        .drop("_bucket", "_local", "_size", "_offset")
     )
 
 
@@ -99,9 +103,10 @@ def fit_vocab(values: DataFrame, spec: FeatureSpec, kind: str, prefix_len: int =
     Extra columns of ``values`` (such as counts) are kept on the rows.
     """
     spark = values.sparkSession
-    nonzero = values.filter((F.col("kind") == kind) & (F.col("value") != "0"))
-    ranked = rank_in_order(nonzero, ["feature"], ["value"], "id", prefix_len)
     extra = [c for c in values.columns if c not in ("feature", "kind", "value")]
+    # only the columns the rank needs, so both of its branches share one shuffle
+    nonzero = values.filter((F.col("kind") == kind) & (F.col("value") != "0")).select("feature", "value", *extra)
+    ranked = rank_in_order(nonzero, ["feature"], ["value"], "id", prefix_len)
     reserved = spark.createDataFrame(
         [(f, "0", 0) for f in spec.features if spec.kinds[f] == kind], "feature string, value string, id bigint"
     )
