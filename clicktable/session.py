@@ -11,6 +11,7 @@ its own folder (as tests do).
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -26,28 +27,39 @@ def _to_local(path: str) -> str:
     return path
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder of this session.
+def shared_root(spark: SparkSession) -> str:
+    """Return the shared work folder of this session, as the URI it was set to.
 
     Reads ``spark.checkpoint.dir``.  When it is unset and the master is
-    local, a folder is created and registered as the checkpoint dir; on a
+    local, a folder is created and registered as the checkpoint folder; on a
     cluster an unset value is an error, because a machine-local folder is not
     visible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        sc = spark.sparkContext
-        current = sc.getCheckpointDir()
-        if current:
-            return _to_local(current)
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-            )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="clicktable-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        sc.setCheckpointDir(root)
-    return _to_local(root)
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared work folder as a plain path, for code that opens files itself."""
+    return _to_local(shared_root(spark))
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a fresh shared folder and return the table read back.
+
+    This cuts the lineage: a lost executor costs a reread, not a rerun, and
+    whatever is random or order-dependent in ``df`` is fixed from here on.
+    Spark also knows the written size, so it broadcasts only small tables.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
@@ -63,27 +75,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Uses a reliable checkpoint (never a local one) so that a lost executor
     does not force a recomputation of the whole upstream plan.
     """
-    checkpoint_root(df.sparkSession)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(shared_root(df.sparkSession))
     return df.checkpoint(eager=True)
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers (once per session).
 
-    Code that runs Python on executors (record files, pandas functions)
-    refers to this package by module path.  The package is zipped into the
-    shared work folder and added with ``addPyFile``, the same as passing it
-    to ``--py-files``.
+    Code that runs Python on executors refers to this package by module path.
+    The package is zipped on the machine that submits the job and handed to
+    ``addPyFile``, which sends it to every executor, the same as ``--py-files``.
     """
     sc = spark.sparkContext
     if getattr(sc, "_clicktable_shipped", False):
         return
-    import shutil
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    base = os.path.join(new_work_dir(spark, "pyfiles"), "clicktable")
-    archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(package_dir), base_dir="clicktable")
-    sc.addPyFile(archive)
+    if os.path.isdir(package_dir):
+        base = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="clicktable-code-")), "clicktable")
+        sc.addPyFile(shutil.make_archive(base, "zip", root_dir=os.path.dirname(package_dir), base_dir="clicktable"))
     sc._clicktable_shipped = True
 
 
