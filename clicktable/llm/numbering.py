@@ -1,0 +1,27 @@
+"""Row numbers within groups of any size, without bringing a group together.
+
+Rows are dealt out by range, so a large group spreads over many tasks; each
+task numbers its own share, and the counts of the tasks before it are added.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from clicktable.session import staged
+
+
+def placed(df: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """``df`` as a written table in range order, with the number of the range in ``_part``."""
+    return staged(df.repartitionByRange(*group, *order).withColumn("_part", F.spark_partition_id()), "ranges")
+
+
+def numbered(ranges: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:
+    """Number the rows of ``placed()`` from 0 in each group; group columns must not be null."""
+    keys = ["_part", *group]
+    local = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy(*keys).agg(F.count("*").alias("_rows")).withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    rows = ranges.withColumn("_local", local).join(offsets.drop("_rows"), keys)
+    return rows.withColumn(name, F.col("_local") + F.col("_before")).drop("_local", "_before", "_part")
