@@ -6,22 +6,26 @@ candidate pairs, the joint sketch of a pair estimates its similarity, and pairs
 that may reach the threshold are confirmed on their full sets.
 
 Two sets of similarity 0.8 share about four fifths of their joint sketch; the
-chance that they share less than half is below 1 in 10 million.  So a list is
-needed only for the values that come first when a sketch is ordered from rare
-to common, up to just over half of it: passages that many texts share make no
-long lists.  Sets that are equal count as one.  Large groups of near copies are
-first linked through one member of each list, which needs as many comparisons
-as the list has members; only what is still apart is then compared in full.
+chance that they share less than ``LEAST`` of it is about 1 in a million.  So a
+list is needed only for the values that come first when a sketch is ordered from
+rare to common, up to what ``LEAST`` leaves out: passages that many texts share
+make no long lists.  Sets that are equal count as one.
+
+The lists of a group of near copies have nearly the same members.  Lists are
+therefore merged by their most typical member, so that a text is sent on once
+for each group it may belong to, not once for each list.  A group is compared
+by matrix products, in blocks of bounded size, and only as many links leave a
+task as hold its texts together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from hashlib import blake2b
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktable.llm.components import connected
@@ -30,8 +34,10 @@ from clicktable.session import staged
 from clicktable.sources.tables import read_table
 
 SKETCH = 64
-#: Rounds in which each list is linked through one member, before the full comparison.
-PIVOT_ROUNDS = 2
+LEAST = 36 / 64
+#: Texts, and shingles of all its texts, that a block holds at most, about.
+BLOCK_TEXTS = 1024
+BLOCK_SHINGLES = 4_000_000
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -81,21 +87,54 @@ def full_sets(words: int):
     return apply
 
 
-def may_match(a: Column, b: Column) -> Column:
-    """Whether at least half of the joint sketch lies in both sketches."""
-    joint = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
-    return 2 * F.size(F.array_intersect(F.array_intersect(a, b), joint)) >= F.size(joint)
-
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the sets share."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, value, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = often[value] > 1
+    owner, value = owner[shared], (np.cumsum(often > 1) - 1)[value[shared]]
+    order = np.argsort(value, kind="stable")
+    owner, value = owner[order], value[order]
+    found = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(value[-1]) + 1 if len(value) else 0, 1024):
+        a, b = np.searchsorted(value, [low, low + 1024])
+        holds = np.zeros((len(sets), min(1024, int(value[-1]) + 1 - low)), np.float32)
+        holds[owner[a:b], value[a:b] - low] = 1
+        found += holds @ holds.T
+    return found
+
+
+def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that hold together what reaches the similarity: sketches filter, full sets confirm."""
+    sizes = np.array([len(s) for s in sets], np.float32)
+    kept = np.minimum(sizes, SKETCH)
+    likely = overlaps([s[:SKETCH] for s in sets]) >= LEAST * np.minimum(kept[:, None], kept)
+    np.fill_diagonal(likely, False)
+    some = np.flatnonzero(likely.any(axis=1))
+    if not len(some):
+        return []
+    shared = overlaps([sets[i] for i in some])
+    linked = likely[np.ix_(some, some)] & (100 * shared >= percent * (sizes[some][:, None] + sizes[some] - shared))
+    found, new = [], np.ones(len(some), bool)
+    for root in range(len(some)):
+        edge = [root] if new[root] else []
+        new[root] = False
+        while edge:
+            at = edge.pop()
+            more = np.flatnonzero(linked[at] & new)
+            new[more] = False
+            edge += more.tolist()
+            found += [(some[at], some[x]) for x in more]
+    return found
+
+
+def block_links(percent: int):
+    def apply(group: pa.Table) -> pa.Table:
+        found = links_within([x.values.to_numpy() for x in group.column("_all")], percent) if group.num_rows > 1 else []
+        a, b = (group.column("_id").take(pa.array([link[i] for link in found], pa.int64())) for i in (0, 1))
+        return pa.table({"a": a, "b": b})
 
-def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets reach the similarity: sizes first, then sketches, then full sets."""
-    side = lambda df, value, name: df.select(F.col("_id").alias(name), F.col(value).alias(f"_{name}"), *([F.col("n_shingles").alias(f"_n{name}")] if value == "_sketch" else []))
-    found = pairs.join(side(classes, "_sketch", "a"), "a").join(side(classes, "_sketch", "b"), "b")
-    found = found.filter(100 * F.least("_na", "_nb") >= percent * F.greatest("_na", "_nb")).filter(may_match(F.col("_a"), F.col("_b")))
-    found = staged(found.select("a", "b", "_na", "_nb"), "likely-pairs")
-    found = found.join(side(sets, "_all", "a"), "a").join(side(sets, "_all", "b"), "b")
-    shared = F.size(F.array_intersect("_a", "_b"))
-    return staged(found.filter(100 * shared >= percent * (F.col("_na") + F.col("_nb") - shared)).select("a", "b"), "confirmed-pairs")
+    return apply
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -113,28 +152,22 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id: str = "d
 
     values = classes.select("_id", F.size("_sketch").alias("_size"), F.explode("_sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("_often")).filter("_often > 1")
-    shared = values.join(common, "value").groupBy("_id", "_size").agg(F.sort_array(F.collect_list(F.struct("_often", "value"))).alias("_values"))  # at most SKETCH each
-    first = F.floor(F.col("_size") / 2) + 1 - (F.col("_size") - F.size("_values"))
-    listed = staged(shared.filter(first > 0).select("_id", F.explode(F.slice("_values", F.lit(1), first.cast("int"))["value"]).alias("value")), "inverted-lists")
-
-    texts = rows.join(listed.select("_id").distinct(), "_id", "left_semi")
-    sets = staged(map_batches(texts, full_sets(words), f"_id {kind}, _all array<long>").dropDuplicates(["_id"]), "full-sets")
-
-    links, parts = None, None
-    for turn in range(PIVOT_ROUNDS + 1):
-        members = listed.withColumn("_part", F.col("_id"))
-        if parts is not None:
-            members = listed.join(parts.select(F.col("node").alias("_id"), "component"), "_id", "left").select("_id", "value", F.coalesce("component", "_id").alias("_part"))
-        if turn < PIVOT_ROUNDS:
-            pivots = members.groupBy("value").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "_part"), "_part", "_id")).alias("_pivot"), F.min("_part").alias("_low"), F.max("_part").alias("_high"))
-            pivots = pivots.filter("_low != _high").select("value", F.col("_pivot._id").alias("_other"), F.col("_pivot._part").alias("_other_part"))
-        else:
-            pivots = members.select("value", F.col("_id").alias("_other"), F.col("_part").alias("_other_part"))
-        apart = members.join(pivots, "value").filter("_part != _other_part")
-        pairs = apart.select(F.least("_id", "_other").alias("a"), F.greatest("_id", "_other").alias("b")).distinct()
-        more = confirmed(pairs, classes, sets, percent)
-        links = more if links is None else links.union(more)
-        parts = staged(connected(links), "components")
+    shared = values.join(common, "value").groupBy("_id", "_size").agg(F.sum("_often").alias("_typical"), F.sort_array(F.collect_list(F.struct("_often", "value"))).alias("_values"))  # at most SKETCH each
+    first = F.floor((1 - LEAST) * F.col("_size")) + 1 - (F.col("_size") - F.size("_values"))
+    listed = staged(shared.filter(first > 0).select("_id", "_typical", F.explode(F.slice("_values", F.lit(1), first.cast("int"))["value"]).alias("value")), "inverted-lists")
+
+    groups = listed.groupBy("value").agg(F.max(F.struct("_typical", "_id"))["_id"].alias("_group"), F.count("*").alias("_often")).filter("_often > 1")
+    members = staged(listed.join(groups, "value").select("_group", "_id").distinct(), "groups")
+    texts = rows.join(members.select("_id").distinct(), "_id", "left_semi")
+    sets = map_batches(texts, full_sets(words), f"_id {kind}, _all array<long>").dropDuplicates(["_id"])
+    members = staged(members.join(sets, "_id"), "full-sets")
+
+    blocks = members.groupBy("_group").agg(F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.size("_all")) / BLOCK_SHINGLES)).cast("int").alias("_blocks"))
+    own, other = F.pmod(F.xxhash64("_id"), F.col("_blocks")).cast("int"), F.col("_other")
+    dealt = members.join(blocks, "_group").withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    dealt = dealt.filter("_own != _other OR _blocks = 1").select("_id", "_all", "_group", F.least("_own", other).alias("_one"), F.greatest("_own", other).alias("_two"))
+    links = dealt.groupBy("_group", "_one", "_two").applyInArrow(block_links(percent), f"a {kind}, b {kind}")
+    parts = staged(connected(links), "components")
 
     whole = classes.select("_set", F.col("_id").alias("_class")).join(parts.withColumnRenamed("node", "_class"), "_class", "left")
     found = all_rows.drop("_sketch").join(whole.select("_set", F.coalesce("component", "_class").alias("component_id")), "_set", "left")
