@@ -46,11 +46,15 @@ def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found, at + np.arange(len(at))
 
 
+#: Bytes that are worked on at once; codes take two bytes a token and many more while they are scored.
+AT_ONCE = {"_text": 4 << 20, "_codes": 1 << 19}
+
+
 def counts_of(column: str, numbers):
     """Arrow function that counts the numbers that ``numbers(batch)`` yields, as rows (key, n)."""
 
     def apply(batches):
-        for keys, n in summed(numbers(b) for b in slices(batches, column)):
+        for keys, n in summed(numbers(b) for b in slices(batches, column, AT_ONCE[column])):
             yield pa.RecordBatch.from_pydict({"key": pa.array(keys.view(np.int64)), "n": pa.array(n)})
 
     return apply
@@ -177,7 +181,7 @@ def score_texts(weights: np.ndarray, classes: np.ndarray, log_sizes: np.ndarray)
 
     def apply(batches):
         own_rows = feature_rows()
-        for batch in slices(batches, "_codes"):
+        for batch in slices(batches, "_codes", AT_ONCE["_codes"]):
             own, context, at = contexts(batch.column("_codes"), classes)
             seen = own_rows[context]
             value = (sum(weights[seen[:, i], own] for i in range(seen.shape[1])) - norms[context]) / np.log(10) - log_sizes[own]

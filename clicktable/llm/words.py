@@ -112,7 +112,7 @@ def word_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(numbers), np.concatenate(tails), np.searchsorted(np.concatenate(begins), at)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``most`` bytes of ``column``, or a single row."""
     for batch in batches:
         column_at = batch.schema.get_field_index(column)
