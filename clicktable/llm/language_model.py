@@ -30,8 +30,8 @@ TOP = 32
 CLASSES = 2 * TOP
 TAILS = 4096
 BUCKETS = 8192
-#: The most frequent words, whose counts every task holds.
-FREQUENT = 1 << 16
+#: Every task holds the counts of words that make up at least one in so many tokens; there can't be more of them.
+FREQUENT = 1 << 20
 END = 0
 #: Which of the three preceding classes each feature sees: none, n-grams, skips.
 FEATURES = [(0, 0, 0), (1, 0, 0), (1, 1, 0), (0, 1, 0), (0, 0, 1), (1, 0, 1), (0, 1, 1)]
@@ -143,8 +143,9 @@ def train_softmax(cells: DataFrame, steps: int, tasks: int = 6) -> np.ndarray:
     first, second = np.zeros_like(weights), np.zeros_like(weights)
 
     def apply(batches):
-        table = pa.Table.from_batches(list(batches))  # at most CLASSES^4 / tasks cells
-        if table.num_rows:
+        parts = list(batches)  # at most CLASSES^4 / tasks cells
+        if parts:
+            table = pa.Table.from_batches(parts)
             found = gradient(weights, table.column("key").to_numpy(), table.column("n").to_numpy())
             yield pa.RecordBatch.from_pydict({"slope": pa.array([found.astype(np.float32).tobytes()], pa.binary())})
 
@@ -203,7 +204,7 @@ def model_scores(docs: DataFrame, held_out: Column, steps: int = 30, id: str = "
     by_tail = vocabulary.groupBy(F.col("key").bitwiseAND(TAILS - 1).alias("tail")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
     tokens, words = int(by_tail["n"].sum()), int(by_tail["words"].sum())
 
-    frequent = vocabulary.orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas()
+    frequent = vocabulary.filter(F.col("n") * FREQUENT >= tokens).toPandas().sort_values(["n", "key"], ascending=[False, True])
     keys, n = frequent["key"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64)
     if END not in keys:
         keys, n = np.append(keys, np.uint64(END)), np.append(n, 0)
@@ -226,7 +227,7 @@ def model_scores(docs: DataFrame, held_out: Column, steps: int = 30, id: str = "
     weights = train_softmax(count(training, "_codes", cells), steps)
 
     # Tokens and distinct words of each class, and one for words never seen; a top word is alone in its class.
-    sizes, own = np.ones(CLASSES), top >= 0
+    sizes, own = np.ones(CLASSES), (top >= 0) & (n > 0)
     np.add.at(sizes, classes[TOP + by_tail["tail"].to_numpy(np.int64)], by_tail["n"].to_numpy(float) + by_tail["words"].to_numpy(float))
     np.subtract.at(sizes, classes[TOP + (keys[own] & np.uint64(TAILS - 1)).astype(int)], n[own] + 1.0)
     sizes[top[own]] = n[own] + 1.0

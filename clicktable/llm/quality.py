@@ -85,17 +85,20 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 10_000, id: str = "doc
 
     ``docs`` may be learned from; ``labels`` mark some of them 1 (good) or 0.
     At most ``most`` good and ``most`` unlabelled texts are used, those whose
-    ids hash lowest.  The class prior is the good share of all labels.
+    ids hash lowest among about twice as many.  The class prior is the good share of all labels.
     """
     ids = docs.filter(F.col(id).isNotNull()).select(F.col(id).alias("_id")).distinct()
     known = labels.filter(F.col(quality).isNotNull()).groupBy(F.col(id).alias("_id")).agg(F.min(quality).alias("_good")).join(ids, "_id")
     n, good = known.agg(F.count("*"), F.sum("_good")).first()
     if not good:
         return None
-    lowest = lambda df: df.select("_id").orderBy(F.xxhash64("_id"), "_id").limit(most)
+    def lowest(df: DataFrame, size: int) -> DataFrame:
+        near = F.pmod(F.shiftright(F.xxhash64("_id"), 1), F.lit(1 << 40)) < (1 << 40) * 2.0 * most / max(size, 1)
+        return df.select("_id").filter(near).orderBy(F.xxhash64("_id"), "_id").limit(most)
+
     # All text serves as unlabelled; which of it has labels isn't used.
     texts = docs.select(F.col(id).alias("_id"), F.col(text).alias("_text"))
-    x_good, x_any = (sample_features(texts.join(F.broadcast(lowest(s)), "_id")) for s in (known.filter("_good = 1"), ids))
+    x_good, x_any = (sample_features(texts.join(F.broadcast(lowest(*s)), "_id")) for s in ((known.filter("_good = 1"), good), (ids, ids.count())))
     mean, spread = x_any.mean(axis=0), x_any.std(axis=0) + 0.01
     return mean, spread, fit((x_good - mean) / spread, (x_any - mean) / spread, min(good / n, 0.99))
 

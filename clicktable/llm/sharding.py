@@ -23,10 +23,15 @@ TEXT = ["_text1", "_text2"]
 
 
 def place(vectors: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each vector (rows; sizes as parts of a shard's capacity), largest first."""
+    """The shard of each vector (rows; sizes as parts of a shard's capacity), largest first.
+
+    Where a vector fits no shard any more, it goes where the fullest size has most room.
+    """
     residual, chosen = np.ones((shards, vectors.shape[1])), np.zeros(len(vectors), int)
     for i in np.argsort(-vectors.max(axis=1), kind="stable"):
-        chosen[i] = np.argmax(residual @ vectors[i])
+        room = (residual - vectors[i]).min(axis=1)
+        fits = room >= 0
+        chosen[i] = np.argmax(np.where(fits, residual @ vectors[i], -1)) if fits.any() else np.argmax(room)
         residual[chosen[i]] -= vectors[i]
     return chosen
 
@@ -35,7 +40,7 @@ def shard(docs: DataFrame, shards: int = 8, bundles: int = 4096, id: str = "doc_
     """Each row's id, ``size`` (UTF-8 bytes of the text and one), ``text_crc32``, ``shard`` and ``slot`` (gapless from 0).
 
     Equal texts share a shard, unless their group exceeds half a shard in any
-    size: then it is split by id into parts below that.  Null texts count as empty.
+    size: then it is split by id into sixteenths of a shard, which spread evenly.  Null texts count as empty.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(
@@ -53,7 +58,8 @@ def shard(docs: DataFrame, shards: int = 8, bundles: int = 4096, id: str = "doc_
     # A group above 1/256 of a shard is placed alone: at most 3 * 256 * shards of them.
     part = F.greatest(*[F.col(c) / F.lit(full) for c, full in zip(SIZES, capacity)])
     large = rows.groupBy(*TEXT).agg(*[F.sum(c).alias(c) for c in SIZES]).filter(part > 1 / 256).collect()
-    pieces = [(g, int(np.ceil(2 * max(g[c] / full for c, full in zip(SIZES, capacity))))) for g in large]
+    shares = [(g, max(g[c] / full for c, full in zip(SIZES, capacity))) for g in large]
+    pieces = [(g, 1 if share <= 0.5 else int(np.ceil(16 * share))) for g, share in shares]
     spark = docs.sparkSession
     split = spark.createDataFrame([(g["_text1"], g["_text2"], n) for g, n in pieces], "_text1 long, _text2 long, _pieces int")
     rows = rows.join(F.broadcast(split), TEXT, "left")
