@@ -61,22 +61,26 @@ def search(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np
     extra = np.sqrt(np.maximum(0, longest**2 - (rows**2).sum(axis=1)))
     points = rows @ directions[:-1] + extra[:, None] * directions[-1]
     members, low, high = build(points)
+    # Rows by leaf, so that a leaf is read in one piece; places without a row have id -1.
+    leaves, names = rows[members], np.where(members < 0, -1, ids[members])
     for query, own in zip(queries, query_ids):
         at = query @ directions[:-1]
         away = (np.maximum(0, np.maximum(low - at, at - high)) ** 2).sum(axis=1)
         near, leaf, step = np.argsort(away), 0, 16
-        best, products = np.zeros(0, int), np.zeros(0)
+        best, products, least = np.zeros(0, ids.dtype), np.zeros(0), -np.inf
         while leaf < len(near):
             if len(best) == k:
                 reach = max(1e-12, query @ query + longest**2 - 2 * products[-1])
                 if chi_square(away[near[leaf]] / reach) >= sure:
                     break
-            taken = members[near[leaf : leaf + step]].ravel()
-            taken = taken[(taken >= 0) & (ids[taken] != own)]
-            best, products = np.concatenate([best, taken]), np.concatenate([products, rows[taken] @ query])
-            first = np.lexsort((ids[best], -products))[:k]
+            block = near[leaf : leaf + step]
+            scores, taken = leaves[block] @ query, names[block]
+            good = (members[block] >= 0) & (taken != own) & (scores >= least)
+            best, products = np.concatenate([best, taken[good]]), np.concatenate([products, scores[good]])
+            first = np.lexsort((best, -products))[:k]
             best, products, leaf, step = best[first], products[first], leaf + step, 2 * step
-        yield ids[best], products
+            least = products[-1] if len(best) == k else -np.inf
+        yield best, products
 
 
 def vectors(table: pa.Table, column: str) -> np.ndarray:
