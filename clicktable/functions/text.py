@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 # The four white-space characters the text formats recognise.
 WS_CHARS = " \t\r\n"
 WS = r"[ \t\r\n]"
-# A white-space separated list of integer texts (possibly empty), matched in
-# one linear pass: digits and blanks never compete for the same character.
-INTEGER_LIST = r"\A([+-]?[0-9]+([ \t\r\n]+[+-]?[0-9]+)*)?\z"
+# What a list of integer texts can't hold: another character, a sign behind a
+# digit or sign, or a sign without a digit.  No part repeats, so a line of any
+# length is searched without recursion.
+NOT_INTEGERS = r"[^0-9+\- \t\r\n]|[0-9+\-][+\-]|[+\-](?![0-9])"
 
 
 def strip_ws(col: Column) -> Column:

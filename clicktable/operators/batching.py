@@ -23,8 +23,6 @@ from clicktable.operators.vocab import rank_in_order
 
 # MD5 hex digits are uniform, so a 4-digit prefix gives 65,536 even buckets.
 HASH_PREFIX = 4
-# The interleave schedule is broadcast only while it has at most this many chunks.
-BROADCAST_CHUNKS = 100_000
 
 
 def seeded_key(seed, key: Column, *salts) -> Column:
@@ -124,8 +122,6 @@ def interleave_files(batches: DataFrame, cycle: int = 4, block: int = 2048, grou
         for name, first, count, seq0 in interleave_schedule(files, cycle, block):
             rows.append((name, first, count, seq0))
     chunks = spark.createDataFrame(rows, "file string, _first bigint, _count bigint, _seq0 bigint")
-    if len(rows) <= BROADCAST_CHUNKS:
-        chunks = F.broadcast(chunks)
     cond = (
         (batches["file"] == chunks["file"])
         & (batches["batch"] >= chunks["_first"])

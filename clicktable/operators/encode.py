@@ -159,13 +159,12 @@ def pad_varlen(encoded_wide: DataFrame, spec: FeatureSpec) -> DataFrame:
     return encoded_wide.select(*cols)
 
 
-def hot_values_of(counts: DataFrame, share: float = 0.001, limit: int = 256) -> list[tuple[str, str]]:
+def hot_values_of(counts: DataFrame, share: float = 0.001) -> list[tuple[str, str]]:
     """The few values that each hold at least ``share`` of all elements.
 
-    Reads a value-count table (``feature, value, n``).  At most ``limit``
-    rows reach the driver, so the list stays small whatever the data size.
+    Reads a value-count table (``feature, value, n``).  No more than
+    ``1 / share`` values can reach that share, whatever the data size.
     """
     total = counts.agg(F.sum("n")).first()[0] or 0
-    threshold = max(1, int(total * share))
-    rows = counts.filter(F.col("n") >= threshold).orderBy(F.col("n").desc()).limit(limit).collect()
+    rows = counts.filter(F.col("n") >= max(1.0, total * share)).collect()
     return [(r["feature"], r["value"]) for r in rows]

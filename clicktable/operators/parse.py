@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktable.functions.text import INTEGER_LIST, split_ws, strip_ws
+from clicktable.functions.text import NOT_INTEGERS, split_ws, strip_ws
 from clicktable.functions.tokens import VALUE_BITS, VALUE_MASK, token_slot, token_value
 from clicktable.spec import SPARSE, VARLEN, FeatureSpec
 
@@ -35,7 +35,7 @@ def _reason() -> Column:
         F.when(F.col("_s") == "", F.lit("empty"))
         .when(~F.col("_s").contains("|"), F.lit("no_pipe"))
         .when(~F.col("_head").rlike(r"[0-9]\z"), F.lit("bad_label"))
-        .when(~F.col("_seg").rlike(INTEGER_LIST), F.lit("bad_token"))
+        .when(F.col("_seg").rlike(NOT_INTEGERS), F.lit("bad_token"))
     )
 
 

@@ -22,6 +22,18 @@ def _number(v: Column) -> Column:
     return F.when(F.schema_of_variant(v).rlike(NUMERIC_KIND), F.try_variant_get(v, "$", "double"))
 
 
+def _whole_json(text: Column) -> Column:
+    """The JSON value that makes up all of ``text``, else null.
+
+    The parser ignores what follows a value.  Put in brackets and in braces,
+    text behind the value breaks at least one of the two.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    single = F.try_variant_get(listed, "$[1]", "variant").isNull() & inside.isNotNull()
+    return F.when(single, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def parse_predict_requests(requests: DataFrame) -> DataFrame:
     """One row per instance: request_id, model_name, received_at, signature, pos, instance.
 
@@ -31,8 +43,7 @@ def parse_predict_requests(requests: DataFrame) -> DataFrame:
     that is not an array gives a null instance.
     """
     once = requests.dropDuplicates(["request_id"])
-    body = F.try_parse_json(strip_ws(F.col("body")))
-    staged = once.select("request_id", "model_name", "received_at", body.alias("_v"))
+    staged = once.select("request_id", "model_name", "received_at", _whole_json(strip_ws(F.col("body"))).alias("_v"))
     is_object = F.schema_of_variant("_v").startswith("OBJECT")
     items = F.coalesce(
         F.try_variant_get("_v", "$.instances", "array<variant>"),
@@ -75,16 +86,14 @@ def score_requests(instances: DataFrame, model, models: list[str], dims: int = 2
 
     ``model`` is any MLlib classification model reading a ``features``
     vector; the prediction is its probability of class 1.  Flagged rows get
-    a null prediction and are never passed to the model.
+    a null prediction.
     """
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
     checked = request_errors(instances, models, dims)
-    ok = checked.filter(F.col("error").isNull()).withColumn("features", array_to_vector("instance"))
-    scored = model.transform(ok).select(
-        "request_id", "pos", "model_name", vector_to_array("probability")[1].alias("prediction"), "error"
-    )
-    bad = checked.filter(F.col("error").isNotNull()).select(
-        "request_id", "pos", "model_name", F.lit(None).cast("double").alias("prediction"), "error"
-    )
-    return scored.unionByName(bad)
+    # One branch for all rows: a stream then keeps its seen request ids only once.
+    stand_in = F.array(*[F.lit(0.0)] * dims)
+    usable = F.when(F.col("error").isNull(), F.col("instance")).otherwise(stand_in)
+    prediction = F.when(F.col("error").isNull(), vector_to_array("probability")[1])
+    scored = model.transform(checked.withColumn("features", array_to_vector(usable)))
+    return scored.select("request_id", "pos", "model_name", prediction.alias("prediction"), "error")

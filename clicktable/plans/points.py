@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicktable.operators import batching, metrics, models, requests
 from clicktable.operators.images import scale_array
 from clicktable.session import new_work_dir
-from clicktable.sources.tables import read_table
+from clicktable.sources.tables import read_table, table_path
 
 SEED = 42
 TEST_SIZE = 0.33
@@ -150,4 +150,4 @@ def stream_predict_requests(spark: SparkSession, folder: str) -> DataFrame:
 
     model, _ = served_model(spark, folder)
     work = new_work_dir(spark, "stream-predict")
-    return answer_once(spark, folder, model, SERVED, work, name_glob="predict_requests.parquet")
+    return answer_once(spark, table_path(folder, "predict_requests"), model, SERVED, work)

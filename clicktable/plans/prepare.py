@@ -118,20 +118,23 @@ def prepare_dataset(
     fit_on: str | None = None,
     unseen: str = "error",
     truncate: bool = False,
-    mode: str = "error",
+    mode: str = "overwrite",
 ) -> PreparedDataset:
     """Run the whole preparation over ``lines`` (line_id, split, file_name, line_no, line).
 
     ``fit_on='train'`` fits the vocabularies on train rows only (use with
     ``unseen='zero'``); by default they are fitted on both splits.  ``mode``
-    is the save mode of the shard folders: ``'error'`` refuses existing
-    shards, ``'overwrite'`` replaces them file by file.
+    is the save mode of the shard folders: ``'overwrite'`` replaces an earlier
+    run's shards file by file, ``'error'`` refuses them.  Shards that would be
+    left over, because there were more of them, are refused before any work.
     """
     spark = lines.sparkSession
     out_root = _to_local(out_root)
     shard_dirs = shard_dirs or {s: os.path.join(out_root, s) for s in ("train", "valid")}
     shards = shards or {s: DEFAULT_SHARDS for s in shard_dirs}
     manifest_path = manifest_path or os.path.join(out_root, "manifest.json")
+    for split, path in shard_dirs.items():
+        tfrecord.check_target(path, shards[split], mode)
     save = "errorifexists"
     run_root = os.path.join(out_root, f"run-{uuid.uuid4().hex[:12]}")
     ds = PreparedDataset(run_root, shard_dirs, manifest_path)
@@ -171,7 +174,7 @@ def prepare_dataset(
     # 5. shards per split and the manifest
     for split, folder in shard_dirs.items():
         rows = record_columns(encoded.filter(F.col("split") == split), spec)
-        tfrecord.write_tfrecords(rows.repartition(shards[split]), folder, mode=mode)
+        tfrecord.write_tfrecords(rows, folder, mode=mode, files=shards[split])
     sizes = voc.vocab_sizes(vocab, spec).collect()  # one row per feature
     n = {r["split"]: r["n"] for r in parse.count_splits(encoded).collect()}  # one row per split
     write_manifest(manifest_path, [(r["feature"], r["kind"], r["max_id"]) for r in sizes], spec, n["train"], n["valid"])
@@ -202,7 +205,7 @@ def prepare_from_folders(
     shards_train: int = DEFAULT_SHARDS,
     shards_valid: int = DEFAULT_SHARDS,
     work_dir: str | None = None,
-    mode: str = "error",
+    mode: str = "overwrite",
 ) -> PreparedDataset:
     """Command-line style entry: slot lists, pad lengths, four folders, two shard counts.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktable.session import _to_local
 
@@ -52,8 +53,10 @@ def scan_csv(spark: SparkSession, path: str, columns: int = 3, options: dict | N
     empty lines give no row.  Nothing is type-inferred.
     """
     schema = ", ".join(f"_c{i} string" for i in range(columns))
-    reader = spark.read.options(**CSV_READ).options(**(options or {})).schema(schema)
-    return reader.csv(path)
+    # Lines end in LF only, and a line of blanks is a row: both hold for the text reader, not for the CSV one.
+    lines = spark.read.options(**(options or {})).option("lineSep", "\n").text(path)
+    line = F.regexp_replace("value", r"\r\z", "")
+    return lines.select(line.alias("value")).filter("value != ''").select(F.from_csv("value", schema, CSV_READ).alias("row")).select("row.*")
 
 
 def _exists(path: str) -> bool:

@@ -81,10 +81,15 @@ def frame_records(payloads: list[bytes]) -> bytes:
     return b"".join(parts)
 
 
+def shard_name(path: str) -> str:
+    """A record file's folder and name, the same wherever the folder lies."""
+    return "/".join(path.split("/")[-2:])
+
+
 def iter_record_batches(path: str, batch: int = BATCH):
     """Yield lists of verified payloads from one record file."""
     with open(path, "rb") as fh:
-        index = 0
+        index, size = 0, os.fstat(fh.fileno()).st_size
         while True:
             heads, payloads, stored = [], [], []
             while len(payloads) < batch:
@@ -94,6 +99,8 @@ def iter_record_batches(path: str, batch: int = BATCH):
                 if len(head) < _HEADER.size:
                     raise RecordError(f"{path}: record {index} is truncated in its header")
                 length, len_crc = _HEADER.unpack(head)
+                if length > size:
+                    raise RecordError(f"{path}: record {index} has a corrupt length")
                 body = fh.read(length + _FOOTER.size)
                 if len(body) < length + _FOOTER.size:
                     raise RecordError(f"{path}: record {index} is truncated")
@@ -202,7 +209,7 @@ class _Reader(DataSourceReader):
                     cols[f.name].append(_feature_value(feat, f.dataType, f.name, path, missing))
             n = len(payloads)
             if file_col:
-                cols[file_col] = [path] * n
+                cols[file_col] = [shard_name(path)] * n
             if pos_col:
                 cols[pos_col] = list(range(pos, pos + n))
             pos += n
@@ -333,7 +340,7 @@ def read_tfrecords(
 ) -> DataFrame:
     """Read record files (a folder or glob) into the requested typed columns.
 
-    ``file_column`` / ``pos_column`` add each record's file path and 0-based
+    ``file_column`` / ``pos_column`` add each record's folder and file name and 0-based
     place in that file.  A requested scalar absent from a record fails the
     read (``missing='error'``) or gives null (``missing='null'``); an absent
     list is empty.
@@ -353,26 +360,32 @@ def read_tfrecords(
     return reader.load()
 
 
-def write_tfrecords(df: DataFrame, path: str, mode: str = "error") -> None:
+def check_target(path: str, files: int, mode: str) -> None:
+    """Fail, before any work is done, if ``files`` record files can't be written to ``path`` in this mode."""
+    local = _to_local(path)
+    existing = sorted(os.listdir(local)) if os.path.isdir(local) else []
+    if existing and mode not in ("overwrite", "append"):
+        raise FileExistsError(f"{path} already exists")
+    stale = set(existing) - {f"part-{i:05d}{SUFFIX}" for i in range(files)}
+    if stale and mode == "overwrite":
+        raise FileExistsError(f"{path} holds files this write would not replace: {sorted(stale)[:5]}")
+
+
+def write_tfrecords(df: DataFrame, path: str, mode: str = "error", files: int | None = None) -> None:
     """Write one ``Example`` per row; one file per partition, named at commit.
 
-    ``mode='error'`` refuses an existing non-empty target; ``'overwrite'``
+    ``files`` spreads the rows over that many files.  ``mode='error'`` refuses an existing non-empty target; ``'overwrite'``
     replaces the files of the same names.  An overwrite never deletes other
     files: if the target holds record files that this write would not
     replace, it fails instead of leaving a mix of old and new shards.
     """
     spark = df.sparkSession
     register(spark)
-    local = _to_local(path)
-    existing = sorted(os.listdir(local)) if os.path.isdir(local) else []
-    if existing and mode not in ("overwrite", "append"):
-        raise FileExistsError(f"{path} already exists")
-    if existing and mode == "overwrite":
-        n = df.rdd.getNumPartitions()
-        expected = {f"part-{i:05d}{SUFFIX}" for i in range(n)}
-        stale = [f for f in existing if f not in expected]
-        if stale:
-            raise FileExistsError(f"{path} holds files this write would not replace: {stale[:5]}")
+    if files:
+        df = df.repartition(files)
+    elif mode == "overwrite":
+        files = df.rdd.getNumPartitions()
+    check_target(path, files or 0, mode)
     staging = new_work_dir(spark, "tfrecord-staging")
     writer = df.write.format(FORMAT).option("path", path).option("stagingDir", staging)
     if mode == "append":
