@@ -97,6 +97,10 @@ def tune_grid(spark: SparkSession, folder: str, grid: dict | None = None, epochs
     return table.withColumn("best", F.row_number().over(order) == 1)
 
 
+#: An epoch of small batches makes many steps, a pass of the full-batch solver makes one.
+STEPS_PER_EPOCH = 20
+
+
 def train_points_trial(
     spark: SparkSession,
     folder: str,
@@ -109,7 +113,7 @@ def train_points_trial(
     """One tuning trial: split, fit, and the validation AUC over 200 thresholds."""
     df = split_points(spark, folder)
     train, valid = df.filter(F.col("split") == "train"), df.filter(F.col("split") == "valid")
-    model = models.fit_mlp(train, [2, hidden_units, 2], optimizer=optimizer, lr=lr, epochs=epochs, batch=batch)
+    model = models.fit_mlp(train, [2, hidden_units, 2], optimizer=optimizer, lr=lr, epochs=epochs * STEPS_PER_EPOCH, batch=batch)
     scored = models.positive_probability(model.transform(valid)).select(F.lit(0).alias("run_id"), "label", "score")
     auc = metrics.auc_thresholds(scored).first()["auc"]
     counts = df.agg(
