@@ -135,7 +135,7 @@ def gradient(weights: np.ndarray, cells: np.ndarray, n: np.ndarray) -> np.ndarra
     return found.reshape(BUCKETS, CLASSES)
 
 
-def train_softmax(cells: DataFrame, steps: int, tasks: int = 6) -> np.ndarray:
+def train_softmax(cells: DataFrame, steps: int, tasks: int = 3) -> np.ndarray:
     """Weights by gradient steps over all context counts, each step's gradient computed in ``tasks`` parts."""
     counts = staged(cells.repartition(tasks, (F.col("key") / CLASSES).cast("long")), "context-counts")
     total = counts.agg(F.sum("n")).first()[0] or 1
