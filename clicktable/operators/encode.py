@@ -1,82 +1,134 @@
 """Encode examples with their vocabularies and pad the id lists.
 
 Encoding 83 features must not mean 83 joins.  Examples are unpivoted to one
-row per element ``(line_id, feature, pos, value)``, joined once to the
-vocabulary on ``(feature, value)``, and regrouped per line.
+row per element ``(feature, pos, value)``, joined once to the vocabulary and
+regrouped per line.
 
 Scale notes:
 
+* The default ``'0'`` always has id 0, so its elements -- most of them -- stay
+  out of the join and the shuffles.  Every line sends one header row with the
+  lengths of its lists, and what no element fills is 0.
 * The join is a plain equi-join, so Spark broadcasts the vocabulary when its
   measured size is small (adaptive execution re-plans on the actual shuffle
   size) and otherwise shuffles both sides.
-* Hot values -- the ``'0'`` default of every feature and any value the caller
-  names, such as one user id that recurs on a tenth of all lines -- are
-  salted: their elements spread over ``salt_buckets`` partitions and their
-  vocabulary rows are replicated to match, so no single task receives them
-  all.
+* Hot values that the caller names, such as one user id that recurs on a tenth
+  of all lines, are salted: their elements spread over ``salt_buckets``
+  partitions and their vocabulary rows are replicated to match, so no single
+  task receives them all.
 * Raw lines have no unique key: a replayed line repeats its ``line_id``.
-  Copies encode identically, so the regroup keeps each element once
-  (``collect_set``) and counts how many copies contributed; the copies are
-  restored afterwards with a narrow ``explode``.
+  Equal copies are encoded once and restored afterwards with a narrow
+  ``explode``; different lines that share an id stay apart.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktable.functions.arrays import pad_right, truncate as truncate_list
-from clicktable.operators.vocab import feature_elements
+from clicktable.functions.arrays import pad_right
+from clicktable.operators import vocab as voc
+from clicktable.session import ship_package, staged
 from clicktable.spec import SPARSE, VARLEN, FeatureSpec
 
 DEFAULT_SALT_BUCKETS = 32
+#: Feature number of the header row that every line has.
+HEADER = -1
 
 
-def _hot_key(feature: Column, value: Column) -> Column:
-    return F.concat_ws("\u0000", feature, value)
+def _elements(examples: DataFrame, sparse: list[str], varlen: list[str]) -> DataFrame:
+    """``line_id, _same, _line, _f, pos, value``: each line's header, and its elements other than ``'0'``.
+
+    ``_f`` numbers the features, sparse ones first.  ``_same`` is equal for equal
+    lines.  Only headers have a ``_line``: its split, label and list lengths.
+    """
+    names = sparse + varlen
+    entries = [F.struct(F.lit(HEADER).alias("f"), F.array(F.lit("")).alias("values"))]
+    for i, name in enumerate(names):
+        values = F.array(F.col(name)) if i < len(sparse) else F.col(name)
+        entries.append(F.struct(F.lit(i).alias("f"), values.alias("values")))
+    sizes = F.array(*[F.size(name) for name in varlen]).cast("array<int>")
+    per_feature = examples.select(
+        "line_id",
+        F.xxhash64("split", "label", *names).alias("_same"),
+        F.struct("split", "label", sizes.alias("sizes")).alias("_line"),
+        F.explode(F.array(*entries)).alias("_e"),
+    )
+    return per_feature.select(
+        "line_id",
+        "_same",
+        F.when(F.col("_e.f") == HEADER, F.col("_line")).alias("_line"),
+        F.col("_e.f").alias("_f"),
+        F.posexplode("_e.values").alias("pos", "value"),
+    ).filter("value != '0'")
 
 
-def lookup_ids(
+def _lookup_ids(
     elements: DataFrame,
     vocab: DataFrame,
-    spec: FeatureSpec,
-    unseen: str = "error",
-    hot_values: list[tuple[str, str]] | None = None,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    names: list[str],
+    unseen: str,
+    hot_values: list[tuple[str, str]],
+    salt_buckets: int,
 ) -> DataFrame:
-    """Add ``id`` to each element by a salted equi-join on ``(feature, value)``.
-
-    ``unseen='error'`` fails the job on a value missing from the vocabulary;
-    ``unseen='zero'`` encodes it as 0.
-    """
-    hot = [(f, "0") for f in spec.features] + list(hot_values or [])
-    hot_keys = sorted({f"{f}\u0000{v}" for f, v in hot})
-    is_hot = _hot_key(F.col("feature"), F.col("value")).isin(hot_keys)
-    salt = F.when(is_hot, F.pmod(F.xxhash64("line_id", "feature", "pos"), F.lit(salt_buckets))).otherwise(F.lit(0))
-    left = elements.withColumn("_salt", salt.cast("int"))
-    v = vocab.select("feature", "value", "id")
-    v_hot = _hot_key(F.col("feature"), F.col("value")).isin(hot_keys)
-    right = v.withColumn(
-        "_salt",
-        F.explode(F.when(v_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))),
-    )
-    joined = left.join(right, ["feature", "value", "_salt"], "left").drop("_salt")
-    if unseen == "zero":
-        ident = F.coalesce(F.col("id"), F.lit(0).cast("bigint"))
-    elif unseen == "error":
-        ident = F.when(
-            F.col("id").isNull(),
-            F.raise_error(F.concat(F.lit("value missing from vocabulary: "), F.col("feature"), F.lit("="), F.col("value"))),
-        ).otherwise(F.col("id"))
-    else:
+    """Add ``id`` to each element by a salted equi-join on feature and value; headers have none."""
+    if unseen not in ("error", "zero"):
         raise ValueError(f"unseen must be 'error' or 'zero', not {unseen!r}")
-    return joined.withColumn("id", ident.cast("bigint"))
-
-
-def _ids_of(entries: Column, feature: str) -> Column:
-    """Ids of one feature from a set of ``struct(feature, pos, id)``, in position order."""
-    chosen = F.filter(entries, lambda e: e["feature"] == F.lit(feature))
-    return F.transform(F.array_sort(chosen), lambda e: e["id"])
+    hot = sorted({f"{names.index(f)} {v}" for f, v in hot_values if f in names and v != "0"})
+    is_hot = F.concat_ws(" ", "_f", "value").isin(hot) if hot else F.lit(False)
+    is_header = F.col("_f") == HEADER
+    # Headers match nothing; their salt only spreads them.
+    salt = (
+        F.when(is_header, F.xxhash64("line_id"))
+        .when(is_hot, F.pmod(F.xxhash64("line_id", "_f", "pos"), F.lit(salt_buckets)))
+        .otherwise(F.lit(0))
+    )
+    number = F.create_map(*[x for i, name in enumerate(names) for x in (F.lit(name), F.lit(i))])
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    known = vocab.filter(F.col("feature").isin(names) & (F.col("value") != "0")).select(number[F.col("feature")].alias("_f"), "value", "id")
+    known = known.withColumn("_salt", F.explode(copies.cast("array<long>")))
+    joined = elements.withColumn("_salt", salt.cast("long")).join(known, ["_f", "value", "_salt"], "left")
+    missing = F.lit(0)
+    if unseen == "error":
+        feature = F.element_at(F.array(*map(F.lit, names)), F.col("_f") + 1)
+        missing = F.raise_error(F.concat(F.lit("value missing from vocabulary: "), feature, F.lit("="), "value")).cast("long")
+    ident = F.when(is_header, F.lit(None)).when(F.col("id").isNull(), missing).otherwise(F.col("id"))
+    return joined.withColumn("id", ident.cast("long"))
+
+
+def _fill(sparse: list[str], varlen: list[str], pads: list[int], pad: bool, truncate: bool):
+    """Arrow function that puts each line's ids in their places among zeros, as one map for each kind."""
+
+    def maps(names: list[str], rows: int, values: pa.Array) -> pa.Array:
+        keys = pa.array(names, pa.string()).take(pa.array(np.tile(np.arange(len(names)), rows)))
+        return pa.MapArray.from_arrays(pa.array(np.arange(rows + 1) * len(names), pa.int32()), keys, values)
+
+    def apply(batches):
+        for batch in batches:
+            entries, line, n = batch.column("_ids"), batch.column("_line"), batch.num_rows
+            row, found = pc.list_parent_indices(entries).to_numpy(), pc.list_flatten(entries)
+            f, pos, ids = (pc.struct_field(found, name).to_numpy(zero_copy_only=False) for name in ("_f", "pos", "id"))
+            out = {"line_id": batch.column("line_id"), "_copies": batch.column("_copies")}
+            out |= {name: pc.struct_field(line, name) for name in ("split", "label")}
+            if sparse:
+                own, cells = f < len(sparse), np.zeros((n, len(sparse)), np.int64)
+                cells[row[own], f[own]] = ids[own]
+                out["sparse"] = maps(sparse, n, pa.array(cells.ravel()))
+            if varlen:
+                lengths = pc.list_flatten(pc.struct_field(line, "sizes")).to_numpy().reshape(n, len(varlen))
+                lengths = np.maximum(lengths, pads) if pad else lengths
+                lengths = (np.minimum(lengths, pads) if truncate else lengths).ravel()
+                at, own = np.concatenate([[0], np.cumsum(lengths)]), f >= len(sparse)
+                cell, pos, ids = row[own] * len(varlen) + f[own] - len(sparse), pos[own], ids[own]
+                kept, items = pos < lengths[cell], np.zeros(at[-1], np.int64)
+                items[at[cell[kept]] + pos[kept]] = ids[kept]
+                out["varlen"] = maps(varlen, n, pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(items)))
+            yield pa.RecordBatch.from_pydict(out)
+
+    return apply
 
 
 def encode_examples(
@@ -95,39 +147,41 @@ def encode_examples(
     ``sparse`` maps each sparse feature to its id; ``varlen`` maps each
     varlen feature to its id list, right-padded with 0 to its pad length
     when ``pad`` (never truncated unless ``truncate``).  ``vocab`` holds
-    ``feature, value, id`` for every feature to encode.
+    ``feature, value, id`` for every feature to encode.  ``unseen='error'``
+    fails the job on a value missing from it, ``'zero'`` encodes it as 0.
     """
-    elements = feature_elements(examples, spec, kinds, keys=("line_id", "split", "label"))
-    coded = lookup_ids(elements, vocab, spec, unseen, hot_values, salt_buckets)
-    grouped = coded.groupBy("line_id").agg(
-        F.any_value("split").alias("split"),
-        F.any_value("label").alias("label"),
-        F.collect_set(F.struct("feature", "pos", "id")).alias("_e"),
-        F.count(F.lit(1)).alias("_n"),
+    ship_package(examples.sparkSession)
+    sparse = sorted(spec.sparse) if SPARSE in kinds else []
+    varlen = list(spec.varlen) if VARLEN in kinds else []
+    elements = _elements(examples, sparse, varlen)
+    coded = _lookup_ids(elements, vocab, sparse + varlen, unseen, hot_values or [], salt_buckets)
+    grouped = coded.groupBy("line_id", "_same").agg(
+        F.first("_line", ignorenulls=True).alias("_line"),
+        F.count("_line").alias("_copies"),
+        F.collect_set(F.when(F.col("_f") != HEADER, F.struct("_f", "pos", "id"))).alias("_ids"),
     )
-    # Every copy of a line contributes the same elements, so the element
-    # count divided by the distinct elements is the number of copies.
-    grouped = grouped.withColumn("_copies", (F.col("_n") / F.size("_e")).cast("int"))
-    out = [F.col("line_id"), F.col("split"), F.col("label")]
-    if SPARSE in kinds:
-        sparse_entries = F.filter("_e", lambda e: e["feature"].isin(spec.sparse))
-        out.append(
-            F.map_from_entries(
-                F.array_sort(F.transform(sparse_entries, lambda e: F.struct(e["feature"], e["id"])))
-            ).alias("sparse")
-        )
-    if VARLEN in kinds:
-        pairs = []
-        for f in spec.varlen:
-            ids = _ids_of(F.col("_e"), f)
-            if pad:
-                ids = pad_right(ids, spec.pad_length[f])
-            if truncate:
-                ids = truncate_list(ids, spec.pad_length[f])
-            pairs += [F.lit(f), ids]
-        out.append(F.create_map(*pairs).alias("varlen"))
-    restored = grouped.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return restored.select(*out)
+    types = dict(examples.dtypes)
+    schema = f"line_id {types['line_id']}, _copies long, split {types['split']}, label {types['label']}"
+    schema += ", sparse map<string,bigint>" * bool(sparse) + ", varlen map<string,array<bigint>>" * bool(varlen)
+    filled = grouped.drop("_same").mapInArrow(_fill(sparse, varlen, [spec.pad_length[f] for f in varlen], pad, truncate), schema)
+    return filled.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).drop("_copy", "_copies")
+
+
+def fit_and_encode(
+    examples: DataFrame, spec: FeatureSpec, kinds=(SPARSE, VARLEN), fit_on: str | None = None, pad: bool = True
+) -> DataFrame:
+    """Encode examples with vocabularies fitted on them, or on the split ``fit_on``; values it lacks become 0.
+
+    Examples and value counts are written once, so nothing upstream runs
+    twice, and the counts tell which values are hot.
+    """
+    examples = staged(examples, "examples")
+    rows = examples.filter(F.col("split") == fit_on) if fit_on else examples
+    counts = staged(voc.value_counts(rows, spec, kinds), "value-counts")
+    fitted = [voc.fit_vocab(counts, spec, kind).select("feature", "value", "id") for kind in kinds]
+    vocab = fitted[0] if len(fitted) == 1 else fitted[0].unionByName(fitted[1])
+    unseen = "zero" if fit_on else "error"
+    return encode_examples(examples, spec, vocab, kinds, unseen, pad, hot_values=hot_values_of(counts))
 
 
 def sparse_columns(encoded: DataFrame, spec: FeatureSpec, names: list[str] | None = None) -> list[Column]:
@@ -160,11 +214,11 @@ def pad_varlen(encoded_wide: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def hot_values_of(counts: DataFrame, share: float = 0.001) -> list[tuple[str, str]]:
-    """The few values that each hold at least ``share`` of all elements.
+    """The few values other than ``'0'`` that each hold at least ``share`` of all elements.
 
     Reads a value-count table (``feature, value, n``).  No more than
     ``1 / share`` values can reach that share, whatever the data size.
     """
     total = counts.agg(F.sum("n")).first()[0] or 0
-    rows = counts.filter(F.col("n") >= max(1.0, total * share)).collect()
+    rows = counts.filter((F.col("value") != "0") & (F.col("n") >= max(1.0, total * share))).collect()
     return [(r["feature"], r["value"]) for r in rows]

@@ -153,14 +153,12 @@ def vocab_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_sparse(spark: SparkSession, folder: str) -> DataFrame:
     ex, spec = wide_examples(spark, folder, kinds=(SPARSE,))
-    coded = encode.encode_examples(ex, spec, vocab.sparse_vocab(ex, spec), kinds=(SPARSE,))
-    return encode.to_wide(coded, spec, kinds=(SPARSE,))
+    return encode.to_wide(encode.fit_and_encode(ex, spec, kinds=(SPARSE,)), spec, kinds=(SPARSE,))
 
 
 def encode_varlen(spark: SparkSession, folder: str) -> DataFrame:
     ex, spec = wide_examples(spark, folder, kinds=(VARLEN,))
-    coded = encode.encode_examples(ex, spec, vocab.varlen_vocab(ex, spec), kinds=(VARLEN,), pad=False)
-    return encode.to_wide(coded, spec, kinds=(VARLEN,))
+    return encode.to_wide(encode.fit_and_encode(ex, spec, kinds=(VARLEN,), pad=False), spec, kinds=(VARLEN,))
 
 
 def pad_varlen(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,14 +169,13 @@ def pad_varlen(spark: SparkSession, folder: str) -> DataFrame:
 def encode_with_train_vocab(spark: SparkSession, folder: str) -> DataFrame:
     """Both splits encoded with vocabularies fitted on train rows; unseen values become 0."""
     ex, spec = wide_examples(spark, folder)
-    fitted = both_vocabs(ex.filter(F.col("split") == "train"), spec)
-    return encode.encode_examples(ex, spec, fitted, unseen="zero")
+    return encode.fit_and_encode(ex, spec, fit_on="train")
 
 
 def encoded_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Encoded and padded rows of both splits with vocabularies fitted on both."""
     ex, spec = wide_examples(spark, folder)
-    return encode.encode_examples(ex, spec, both_vocabs(ex, spec))
+    return encode.fit_and_encode(ex, spec)
 
 
 # ---------------------------------------------------------------- prepared shards

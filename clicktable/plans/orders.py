@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktable.functions.tokens import VALUE_SPAN, pack_token
-from clicktable.operators import encode, parse, vocab
+from clicktable.operators import encode, parse
 from clicktable.sources.tables import read_table
 from clicktable.spec import FeatureSpec
 
@@ -57,6 +57,5 @@ def encode_orders_log(spark: SparkSession, folder: str) -> DataFrame:
     spec = ORDERS_SPEC
     lines = pack_orders_log(spark, folder).withColumnRenamed("row_id", "line_id")
     ex = parse.examples(parse.parse_log_lines(lines), spec)
-    fitted = vocab.sparse_vocab(ex, spec).unionByName(vocab.varlen_vocab(ex, spec))
-    coded = encode.to_wide(encode.encode_examples(ex, spec, fitted), spec)
+    coded = encode.to_wide(encode.fit_and_encode(ex, spec), spec)
     return coded.select(F.col("line_id").alias("row_id"), "split", "label", "f1", "f2", "f51", "f52")
