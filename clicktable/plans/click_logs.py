@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clicktable.operators import batching, encode, parse, vocab
 from clicktable.plans import prepare
 from clicktable.session import new_work_dir, spread
-from clicktable.sources import tfrecord
+from clicktable.sources import files, tfrecord
 from clicktable.sources.tables import read_table
 from clicktable.spec import SPARSE, VARLEN, FeatureSpec
 
@@ -180,12 +180,18 @@ def encoded_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- prepared shards
 
-_PREPARED: dict[tuple[str, str], prepare.PreparedDataset] = {}
+_PREPARED: dict[tuple[str, str, int], prepare.PreparedDataset] = {}
+
+
+def input_state(spark: SparkSession, folder: str) -> int:
+    """A number that changes when the files of the input tables do."""
+    tables = [read_table(spark, folder, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time") for name in ("log_lines", "feature_slots")]
+    return tables[0].unionByName(tables[1]).distinct().agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0
 
 
 def prepared(spark: SparkSession, folder: str) -> prepare.PreparedDataset:
-    """Run the preparation job for ``folder`` once per session and reuse its outputs."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
+    """Run the preparation job for ``folder`` once per session and reuse its outputs while the input stays the same."""
+    key = (spark.sparkContext.applicationId, folder, input_state(spark, folder))
     if key not in _PREPARED:
         lines, spec = load(spark, folder)
         out = new_work_dir(spark, "prepared")
@@ -213,7 +219,7 @@ def export_shards(spark: SparkSession, folder: str) -> DataFrame:
     ds = prepared(spark, folder)
     rows = []
     for split, path in sorted(ds.shard_dirs.items()):
-        names = sorted(os.listdir(path))
+        names = files.names(path)
         others = [n for n in names if not n.endswith(tfrecord.SUFFIX)]
         rows.append((split, len(names), len(others)))
     listing = spark.createDataFrame(rows, "split string, files bigint, other_files bigint")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clicktable.operators import batching, metrics, models
 from clicktable.operators.images import PIXELS, scale_images
 from clicktable.session import new_work_dir
+from clicktable.sources.files import names
 from clicktable.sources.tables import read_table
 
 HIDDEN = 64
@@ -39,8 +40,7 @@ def fit_multiclass(spark: SparkSession, folder: str, epochs: int = 100) -> DataF
 
 
 def _last_checkpoint(folder: str) -> int:
-    done = [int(n.split("-")[1]) for n in os.listdir(folder) if n.startswith("epoch-")] if os.path.isdir(folder) else []
-    return max(done) if done else -1
+    return max((int(n.split("-")[1]) for n in names(folder) if n.startswith("epoch-")), default=-1)
 
 
 def train_digits(
@@ -57,7 +57,8 @@ def train_digits(
     ``iterations_per_epoch`` solver iterations starting from the previous
     epoch's weights, saves the model as ``<checkpoint_dir>/epoch-<n>`` and
     evaluates on the test images.  A rerun with the same ``checkpoint_dir``
-    continues after the last saved epoch.
+    continues after the last saved epoch.  The final model is saved as
+    ``<checkpoint_dir>/model/<epochs>``.
     """
     ckpt = checkpoint_dir or new_work_dir(spark, "digits-checkpoints")
     df = _vectors(spark, folder)
@@ -82,4 +83,6 @@ def train_digits(
         tr, te = train_eval.first(), test_eval.first()
         rows.append((epoch, float(tr["loss"]), float(te["loss"]), float(te["accuracy"])))
         models.save_model(model, ckpt, f"epoch-{epoch}", {"epoch": epoch, "history": rows})
+    if rows and str(len(rows)) not in names(f"{ckpt}/model"):
+        models.save_model(model, f"{ckpt}/model", len(rows), {"epochs": len(rows), "seed": seed})
     return spark.createDataFrame(rows, "epoch int, train_loss double, test_loss double, test_accuracy double")

@@ -34,6 +34,7 @@ from clicktable.operators import parse
 from clicktable.operators import vocab as voc
 from clicktable.session import _to_local
 from clicktable.sources import tfrecord
+from clicktable.sources.files import read_text, write_text
 from clicktable.spec import SPARSE, VARLEN, FeatureSpec
 
 DEFAULT_SHARDS = 20
@@ -82,29 +83,21 @@ def write_manifest(path: str, sizes: list[tuple[str, str, int]], spec: FeatureSp
         int(n_train),
         int(n_valid),
     ]
-    local = _to_local(path)
-    os.makedirs(os.path.dirname(local) or ".", exist_ok=True)
-    tmp = f"{local}.tmp-{os.getpid()}"
-    with open(tmp, "w") as fh:
-        json.dump(manifest, fh)
-    os.replace(tmp, local)
+    write_text(path, json.dumps(manifest))
     return manifest
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """The manifest as one row: three ``map<string,bigint>`` columns and two counts."""
-    with open(_to_local(path)) as fh:
-        sparse_max, varlen_max, pads, n_train, n_valid = json.load(fh)
     schema = (
         "sparse_max map<string,bigint>, varlen_max map<string,bigint>, "
         "pad_length map<string,bigint>, n_train bigint, n_valid bigint"
     )
-    return spark.createDataFrame([(sparse_max, varlen_max, pads, n_train, n_valid)], schema)
+    return spark.createDataFrame([load_manifest(path)], schema)
 
 
 def load_manifest(path: str) -> tuple[dict, dict, dict, int, int]:
-    with open(_to_local(path)) as fh:
-        sparse_max, varlen_max, pads, n_train, n_valid = json.load(fh)
+    sparse_max, varlen_max, pads, n_train, n_valid = json.loads(read_text(path))
     return sparse_max, varlen_max, pads, n_train, n_valid
 
 

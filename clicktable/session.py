@@ -17,6 +17,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktable.sources.files import make_folder
+
 
 def _to_local(path: str) -> str:
     """Strip a ``file:`` scheme so Python code can open the path."""
@@ -64,8 +66,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """Create and return a fresh folder ``<checkpoint root>/<name>-<uuid>``."""
-    path = os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-    os.makedirs(path, exist_ok=False)
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    make_folder(path)
     return path
 
 

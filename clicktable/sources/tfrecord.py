@@ -11,19 +11,15 @@ features and yields Arrow batches.  A record cut short or with a bad
 checksum fails the read, naming the file.
 
 Writing: each task writes its partition to a temporary file in a staging
-folder; only the driver-side commit moves the files of successful tasks into
+folder beside the target; only the driver-side commit moves the files of successful tasks into
 the target under their final names (``part-00000.tfrecords`` ...), so task
 retries and speculative attempts leave no duplicate or partial shards.
 
-Paths are opened with Python's file API, so the target and the staging
-folder must be on a file system mounted at the same path on every executor.
+Paths may be mounted folders or URIs that :mod:`clicktable.sources.files` opens.
 """
 
 from __future__ import annotations
 
-import glob
-import os
-import shutil
 import struct
 import uuid
 from dataclasses import dataclass
@@ -49,7 +45,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from clicktable.session import _to_local, new_work_dir
+from clicktable.sources import files as storage
 from clicktable.sources.crc32c import crc32c_many, mask
 
 FORMAT = "clicktable_tfrecord"
@@ -88,8 +84,9 @@ def shard_name(path: str) -> str:
 
 def iter_record_batches(path: str, batch: int = BATCH):
     """Yield lists of verified payloads from one record file."""
-    with open(path, "rb") as fh:
-        index, size = 0, os.fstat(fh.fileno()).st_size
+    system, at = storage.locate(path)
+    index, size = 0, system.get_file_info(at).size
+    with system.open_input_stream(at, compression=None, buffer_size=1 << 20) as fh:
         while True:
             heads, payloads, stored = [], [], []
             while len(payloads) < batch:
@@ -182,11 +179,7 @@ class _Reader(DataSourceReader):
         self.schema = schema
 
     def partitions(self):
-        pattern = _to_local(self.options["path"])
-        if os.path.isdir(pattern):
-            pattern = os.path.join(pattern, "*" + SUFFIX)
-        files = sorted(p for p in glob.glob(pattern, recursive=True) if os.path.isfile(p))
-        return [_FilePartition(p) for p in files] or [_FilePartition("")]
+        return [_FilePartition(p) for p in storage.find(self.options["path"], SUFFIX)] or [_FilePartition("")]
 
     def read(self, partition):
         from clicktable.sources.example_proto import Example
@@ -264,8 +257,8 @@ class _Written(WriterCommitMessage):
 
 class _Writer(DataSourceArrowWriter):
     def __init__(self, options: dict, overwrite: bool):
-        self.target = _to_local(options["path"])
-        self.staging = _to_local(options["stagingDir"])
+        self.target = options["path"].rstrip("/")
+        self.staging = options["stagingDir"]
         self.overwrite = overwrite
         self.tag = options.get("nameTag", "")
 
@@ -276,9 +269,10 @@ class _Writer(DataSourceArrowWriter):
 
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
-        temp = os.path.join(self.staging, f"part-{part:05d}-{uuid.uuid4().hex}{SUFFIX}.tmp")
+        temp = f"{self.staging}/part-{part:05d}-{uuid.uuid4().hex}{SUFFIX}.tmp"
         count = 0
-        with open(temp, "wb") as fh:
+        system, at = storage.locate(temp)
+        with system.open_output_stream(at, compression=None) as fh:
             for batch in iterator:
                 names = batch.schema.names
                 types = [batch.schema.field(n).type for n in names]
@@ -294,15 +288,16 @@ class _Writer(DataSourceArrowWriter):
         return _Written(part, temp, count)
 
     def commit(self, messages):
-        os.makedirs(self.target, exist_ok=True)
+        storage.make_folder(self.target)
         done = sorted((m for m in messages if m is not None), key=lambda m: m.partition)
         for m in done:
-            final = os.path.join(self.target, f"part-{m.partition:05d}{self.tag}{SUFFIX}")
-            shutil.move(m.temp_path, final)
-        shutil.rmtree(self.staging, ignore_errors=True)
+            storage.move(m.temp_path, f"{self.target}/part-{m.partition:05d}{self.tag}{SUFFIX}")
+        self.abort(messages)
 
     def abort(self, messages):
-        shutil.rmtree(self.staging, ignore_errors=True)
+        """Remove the staging folder, which this write made."""
+        system, at = storage.locate(self.staging)
+        system.delete_dir(at)
 
 
 class TFRecordDataSource(DataSource):
@@ -338,7 +333,7 @@ def read_tfrecords(
     pos_column: str | None = None,
     missing: str = "error",
 ) -> DataFrame:
-    """Read record files (a folder or glob) into the requested typed columns.
+    """Read record files (a folder, a file, or a folder and a name pattern) into the requested typed columns.
 
     ``file_column`` / ``pos_column`` add each record's folder and file name and 0-based
     place in that file.  A requested scalar absent from a record fails the
@@ -362,8 +357,7 @@ def read_tfrecords(
 
 def check_target(path: str, files: int, mode: str) -> None:
     """Fail, before any work is done, if ``files`` record files can't be written to ``path`` in this mode."""
-    local = _to_local(path)
-    existing = sorted(os.listdir(local)) if os.path.isdir(local) else []
+    existing = storage.names(path)
     if existing and mode not in ("overwrite", "append"):
         raise FileExistsError(f"{path} already exists")
     stale = set(existing) - {f"part-{i:05d}{SUFFIX}" for i in range(files)}
@@ -386,9 +380,11 @@ def write_tfrecords(df: DataFrame, path: str, mode: str = "error", files: int |
     elif mode == "overwrite":
         files = df.rdd.getNumPartitions()
     check_target(path, files or 0, mode)
-    staging = new_work_dir(spark, "tfrecord-staging")
+    # On the target's file system, so that the commit only renames.
+    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    storage.make_folder(staging)
     writer = df.write.format(FORMAT).option("path", path).option("stagingDir", staging)
     if mode == "append":
         # appended files carry the run's tag so they never replace earlier ones
-        writer = writer.option("nameTag", "-" + os.path.basename(staging).rsplit("-", 1)[-1])
+        writer = writer.option("nameTag", staging[-13:])
     writer.mode("overwrite" if mode == "overwrite" else "append").save()
