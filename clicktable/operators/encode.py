@@ -184,6 +184,19 @@ def fit_and_encode(
     return encode_examples(examples, spec, vocab, kinds, unseen, pad, hot_values=hot_values_of(counts))
 
 
+def restore_examples(encoded: DataFrame, spec: FeatureSpec, vocab: DataFrame) -> DataFrame:
+    """Raw values in place of ids, as text: the same lookup with each vocabulary turned round.
+
+    ``encoded`` has one column of ids per feature.  Id 0, padding included, gives
+    ``'0'``; an id that its vocabulary lacks fails the job.
+    """
+    types = {name: "string" if spec.kinds[name] == SPARSE else "array<string>" for name in spec.features}
+    ids = staged(encoded.select("line_id", "split", "label", *[F.col(name).cast(t).alias(name) for name, t in types.items()]), "ids")
+    values = vocab.select("feature", F.col("id").cast("string").alias("value"), F.col("value").cast("long").alias("id"))
+    restored = encode_examples(ids, spec, values, pad=False, hot_values=hot_values_of(voc.value_counts(ids, spec)))
+    return restored.withColumns({"sparse": F.col("sparse").cast("map<string,string>"), "varlen": F.col("varlen").cast("map<string,array<string>>")})
+
+
 def sparse_columns(encoded: DataFrame, spec: FeatureSpec, names: list[str] | None = None) -> list[Column]:
     return [F.col("sparse")[f].alias(f) for f in (names or spec.sparse)]
 

@@ -9,11 +9,12 @@ shared checkpoint root.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktable.operators import batching, encode, parse, vocab
+from clicktable.operators import batching, encode, hashed, parse, profile, vocab
 from clicktable.plans import prepare
 from clicktable.session import new_work_dir, spread
 from clicktable.sources import files, tfrecord
@@ -148,9 +149,19 @@ def vocab_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return vocab.vocab_sizes(both_vocabs(ex, spec), spec)
 
 
+def profile_features(spark: SparkSession, folder: str) -> DataFrame:
+    """How filled, varied, overlong and new each feature's values are in each split."""
+    return profile.profile_features(*wide_examples(spark, folder))
+
+
 # ---------------------------------------------------------------- encoding
 
 
+def hash_features(spark: SparkSession, folder: str, width: int = hashed.WIDTH) -> DataFrame:
+    """Every value's position in an index of fixed width, without a vocabulary."""
+    return hashed.hash_features(*wide_examples(spark, folder), width)
+
+
 def encode_sparse(spark: SparkSession, folder: str) -> DataFrame:
     ex, spec = wide_examples(spark, folder, kinds=(SPARSE,))
     return encode.to_wide(encode.fit_and_encode(ex, spec, kinds=(SPARSE,)), spec, kinds=(SPARSE,))
@@ -287,6 +298,15 @@ def scan_tfrecord(spark: SparkSession, folder: str) -> DataFrame:
     return df.select("split", "label", sp, vl)
 
 
+def restore_raw_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The dataset's records with raw values in place of ids, to see what a model was trained on."""
+    ds = prepared(spark, folder)
+    _, spec = load(spark, folder)
+    schema = record_schema(spec, extra="line_id bigint")
+    parts = [tfrecord.read_tfrecords(spark, path, schema).withColumn("split", F.lit(split)) for split, path in ds.shard_dirs.items()]
+    return encode.restore_examples(reduce(DataFrame.unionByName, parts), spec, ds.vocab(spark)).select("split", "label", "sparse", "varlen")
+
+
 def apply_feature_types(spark: SparkSession, folder: str) -> DataFrame:
     """Records read with declared type tags (int64 scalars, int64List lists)."""
     from clicktable.operators.records import apply_feature_types as typed_read
