@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import os
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktable.operators import batching, metrics, models, requests
+from clicktable.operators import batching, metrics, models, networks, requests
 from clicktable.operators.images import scale_array
 from clicktable.session import new_work_dir
+from clicktable.sources.files import write_text
 from clicktable.sources.tables import read_table, table_path
 
 SEED = 42
@@ -70,35 +73,21 @@ def model_io(spark: SparkSession, folder: str, version: int = 1) -> DataFrame:
 GRID = {"lr": [0.001, 0.01, 0.1], "hidden_units": [3, 16], "optimizer": ["adam", "sgd"]}
 
 
-def tune_grid(spark: SparkSession, folder: str, grid: dict | None = None, epochs: int = 5) -> DataFrame:
-    """Validation AUC (exact) of every parameter set; ``best`` marks the first best.
+def trial_aucs(train: DataFrame, valid: DataFrame, trials: list[networks.Trial], epochs: int, metric) -> dict[int, float]:
+    """Validation AUC of each trial after ``epochs`` passes."""
+    states = networks.fit_trials(train, trials, epochs)
+    return {r["trial"]: r["auc"] for r in metric(networks.score_points(valid, trials, states), ["trial"]).collect()}
 
-    Each set is one MLlib fit over the whole training split; the fits run
-    one after another, each using the whole cluster.
-    """
+
+def tune_grid(spark: SparkSession, folder: str, grid: dict | None = None, epochs: int = 5) -> DataFrame:
+    """Validation AUC (exact) of every parameter set; ``best`` marks the first best."""
     grid = grid or GRID
-    df = split_points(spark, folder).cache()
-    train, valid = df.filter(F.col("split") == "train"), df.filter(F.col("split") == "valid")
-    rows = []
-    for lr in grid["lr"]:
-        for hidden in grid["hidden_units"]:
-            for opt in grid["optimizer"]:
-                model = fit_points(train, hidden, opt, lr, epochs)
-                scored = models.positive_probability(model.transform(valid)).select(
-                    F.lit(0).alias("run_id"), "label", "score"
-                )
-                auc = metrics.auc_exact(scored).first()["auc"]
-                rows.append((float(lr), int(hidden), opt, auc))
-    df.unpersist()
-    table = spark.createDataFrame(rows, "lr double, hidden_units int, optimizer string, auc double")
-    from pyspark.sql import Window
-
-    order = Window.orderBy(F.col("auc").desc_nulls_last(), "lr", "hidden_units", "optimizer")
-    return table.withColumn("best", F.row_number().over(order) == 1)
-
-
-#: An epoch of small batches makes many steps, a pass of the full-batch solver makes one.
-STEPS_PER_EPOCH = 20
+    df = split_points(spark, folder)
+    trials = [networks.Trial(o, lr, hidden=h) for lr in grid["lr"] for h in grid["hidden_units"] for o in grid["optimizer"]]
+    aucs = trial_aucs(df.filter("split = 'train'"), df.filter("split = 'valid'"), trials, epochs, metrics.auc_exact)
+    rows = [(float(t.lr), t.hidden, t.optimizer, aucs.get(k)) for k, t in enumerate(trials)]
+    best = min(range(len(rows)), key=lambda k: (-(rows[k][3] or 0), *rows[k][:3]))
+    return spark.createDataFrame([(*r, k == best) for k, r in enumerate(rows)], "lr double, hidden_units int, optimizer string, auc double, best boolean")
 
 
 def train_points_trial(
@@ -112,10 +101,8 @@ def train_points_trial(
 ) -> DataFrame:
     """One tuning trial: split, fit, and the validation AUC over 200 thresholds."""
     df = split_points(spark, folder)
-    train, valid = df.filter(F.col("split") == "train"), df.filter(F.col("split") == "valid")
-    model = models.fit_mlp(train, [2, hidden_units, 2], optimizer=optimizer, lr=lr, epochs=epochs * STEPS_PER_EPOCH, batch=batch)
-    scored = models.positive_probability(model.transform(valid)).select(F.lit(0).alias("run_id"), "label", "score")
-    auc = metrics.auc_thresholds(scored).first()["auc"]
+    trial = networks.Trial(optimizer, lr, batch, hidden_units)
+    auc = trial_aucs(df.filter("split = 'train'"), df.filter("split = 'valid'"), [trial], epochs, metrics.auc_thresholds).get(0)
     counts = df.agg(
         F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "valid").alias("n_valid")
     ).first()
@@ -125,6 +112,21 @@ def train_points_trial(
     )
 
 
+def tune_early_stopping(spark: SparkSession, folder: str, epochs: int = 50, patience: int = 5) -> DataFrame:
+    """Every epoch of eight trials, each ended once its validation AUC stops improving.
+
+    The weights of each trial's kept epoch are saved as JSON, one file a trial.
+    """
+    df = split_points(spark, folder)
+    trials = [networks.Trial(o, lr, batch) for o in ("adam", "sgd") for lr in (0.001, 0.1) for batch in (64, 1024)]
+    rows, kept = networks.tune(df.filter("split = 'train'"), df.filter("split = 'valid'"), trials, epochs, patience)
+    base = new_work_dir(spark, "tuned")
+    for k, state in kept.items():
+        write_text(f"{base}/{k}.json", json.dumps(asdict(trials[k]) | {"weights": state[: trials[k].size].tolist()}))
+    settings = [(trials[k].optimizer, trials[k].lr, trials[k].batch, *rest) for k, *rest in rows]
+    return spark.createDataFrame(settings, "optimizer string, lr double, batch int, epoch int, train_loss double, valid_auc double, kept boolean")
+
+
 def parse_predict_requests(spark: SparkSession, folder: str) -> DataFrame:
     return requests.parse_predict_requests(read_table(spark, folder, "predict_requests"))
 
