@@ -38,6 +38,8 @@ from clicktable.sources.files import read_text, write_text
 from clicktable.spec import SPARSE, VARLEN, FeatureSpec
 
 DEFAULT_SHARDS = 20
+#: A larger vocabulary is written by several tasks, into several files of its feature's folder.
+VALUES_PER_FILE = 1_000_000
 
 
 @dataclass
@@ -153,7 +155,8 @@ def prepare_dataset(
     vocab = voc.fit_vocab(counts, spec, SPARSE).withColumn("kind", F.lit(SPARSE)).unionByName(
         voc.fit_vocab(counts, spec, VARLEN).withColumn("kind", F.lit(VARLEN))
     )
-    vocab.select("feature", "kind", "value", "id").repartition("feature").write.mode(save).partitionBy(
+    part = F.floor(F.col("id") / VALUES_PER_FILE)
+    vocab.select("feature", "kind", "value", "id").repartition("feature", part).write.mode(save).partitionBy(
         "feature"
     ).parquet(ds.path("vocab"))
     vocab = ds.vocab(spark)
