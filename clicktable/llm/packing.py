@@ -1,12 +1,13 @@
 """Pack token ids into training sequences in which every source has its part.
 
-Sources are queues served by deficit round robin.  In each round a queue's
-allowance grows by its part of the round's tokens; it sends whole documents
-until the allowance is used up, and what is missing or left over carries on to
-the next round.  A document's round is thus its distance from the head of its
-queue over the allowance per round, which every task can work out for itself
-once the queues' lengths in all tasks are known.  Rounds are then packed in
-parallel, each task filling its sequences without gaps.
+Sources are queues served by deficit round robin, one round for each sequence.
+In a round every queue that isn't used up sends its part of the sequence's
+tokens, cutting documents where its allowance ends; what is missing or left over
+carries on to the next round.  A token's round follows from its distance from the
+head of its queue, which every task can work out for itself once the queues'
+lengths in all tasks are known.  Runs of rounds are then packed in parallel.  As
+all rounds hold their sources in the same order, any stretch as long as a
+sequence has every source's part, wherever it starts.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicktable.llm.words import map_batches, slices
+from clicktable.llm.words import map_batches, slices, text_bytes
 from clicktable.session import staged
 from clicktable.sources.tables import read_table
 
@@ -32,6 +33,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: A space that doesn't directly lead a word; elsewhere tokens never cross a space's left edge.
 LOOSE_SPACE = re.compile(r" (?=\s|$)")
 MOST_CACHED = 200_000
+#: Queues send multiples of so many tokens, so that documents of rare sources aren't cut into single words.
+UNIT = 16
 
 _encoders: dict[int, "Encoder"] = {}
 
@@ -92,6 +95,46 @@ def tokenize(tokenizer: str, ranks: bytes, end: int):
     return apply
 
 
+def timetable(allowances: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """When queues end, in turns of their allowances, and how many tokens all of them have sent by then.
+
+    Queues that are left share the room of those that have ended.
+    """
+    order = np.argsort(tokens / allowances)
+    ends, rates = (tokens / allowances)[order], np.cumsum(allowances[order][::-1])[::-1]
+    sent = np.cumsum(np.diff(ends, prepend=0.0) * rates)
+    new = np.diff(sent, prepend=0.0) >= 1  # not queues that end together but for rounding
+    turns, sent = np.append(0.0, ends[new]), np.append(0.0, sent[new])
+    # The last units are due a little after the end.
+    rate = (sent[-1] - sent[-2]) / (turns[-1] - turns[-2]) if len(sent) > 1 else 1.0
+    more = UNIT / allowances.min() + 1 if len(allowances) else 1.0
+    return np.append(turns, turns[-1] + more), np.append(sent, sent[-1] + more * rate)
+
+
+def deal(turns: np.ndarray, sent: np.ndarray, size: int):
+    """Cut documents into the pieces that their queues send in each round."""
+
+    def apply(batches):
+        for batch in slices(batches, "_ids"):
+            at, n, allowance, phase = (batch.column(c).to_numpy() for c in ("_at", "doc_tokens", "_allowance", "_phase"))
+            first = at // UNIT
+            units = (at + n - 1) // UNIT - first + 1
+            doc = np.repeat(np.arange(len(at)), units)
+            unit = first[doc] + np.arange(len(doc)) - np.repeat(np.cumsum(units) - units, units)
+            due = (np.interp((unit + phase[doc]) * UNIT / allowance[doc], turns, sent) / size).astype(np.int64)
+            new = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(due, prepend=-1) != 0))
+            doc, due = doc[new], due[new]
+            start = np.maximum(unit[new] * UNIT - at[doc], 0)
+            # Pieces follow each other as the documents do, so they are the same bytes with more places to cut.
+            data, ends = text_bytes(batch.column("_ids"))
+            cuts = np.append(ends[doc] + 2 * start, ends[-1])
+            ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(doc), [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+            kept = {c: batch.column(c).take(pa.array(doc)) for c in ("_id", "_source", "doc_tokens")}
+            yield pa.RecordBatch.from_pydict(kept | {"_at": at[doc] + start, "_start": start, "_round": due, "_ids": ids.cast(pa.binary())})
+
+    return apply
+
+
 def cut(lengths: list[int], room: int, size: int) -> list[tuple[int, int, int]]:
     """Cut documents laid end to end where sequences end: (document, start in it, length). ``room``: left in the first."""
     pieces = []
@@ -105,7 +148,7 @@ def cut(lengths: list[int], room: int, size: int) -> list[tuple[int, int, int]]:
 
 
 def fill(size: int):
-    """Lay a task's documents end to end in sequences of ``size``; the last is cut into powers of two, so nothing is padded."""
+    """Lay a task's pieces end to end in sequences of ``size``; the last is cut into powers of two, so nothing is padded."""
 
     def apply(batches):
         sequence, part = 0, TaskContext.get().partitionId()
@@ -127,12 +170,13 @@ def fill(size: int):
         names, schema = [], None
         for batch in batches:
             schema = batch.schema
-            names = [n for n in schema.names if n != "_ids"]
+            names = [n for n in schema.names if n not in ("_start", "_ids")]
             owns = list(zip(*[batch.column(n).to_pylist() for n in names]))
-            ids = [np.frombuffer(x.as_py(), np.uint16) for x in batch.column("_ids")]
+            starts = batch.column("_start").to_pylist()
+            ids = [np.frombuffer(x, np.uint16) for x in batch.column("_ids").to_pylist()]
             rows, held = [], sum(len(x[2]) for x in waiting)
             for i, start, n in cut([len(x) for x in ids], size - held, size):
-                waiting.append((owns[i], start, ids[i][start : start + n].copy()))
+                waiting.append((owns[i], starts[i] + start, ids[i][start : start + n].copy()))
                 held += n
                 if held == size:
                     rows += flush(names)
@@ -166,10 +210,11 @@ ADDED = [("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("
 def pack(docs: DataFrame, tokenizer_dir: str | None = None, size: int = 2048, end: int = 1, sequences: int = 64, proportions: dict[str, float] | None = None, id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """Pieces of documents in sequences of ``size`` tokens: id, ``start``, ``length``, ``ids`` (little-endian 32-bit), ``doc_tokens``, ``sequence_id``, ``offset``.
 
-    Every token lies in exactly one piece.  A round fills ``sequences``
-    sequences; ``proportions`` gives sources' parts of it (sources not named
-    weigh 1), by default their parts of all tokens, so that all queues end
-    together.  Null texts hold just the end token; null sources are a queue.
+    Every token lies in exactly one piece.  ``proportions`` gives sources' parts
+    of each full sequence (sources not named weigh 1), by default their parts of
+    all tokens, so that all queues end together.  ``sequences`` sequences in a
+    row are filled by one task.  Null texts hold just the end token; null sources
+    are a queue.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as a, open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as b:
@@ -187,13 +232,18 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, size: int = 2048, en
         queues = queues.join(F.broadcast(named), "_source", "left")
         weight = F.coalesce("_weight", F.lit(1.0))
     queues = queues.withColumn("_weight", weight).withColumn("_ahead", F.coalesce(F.sum("_tokens").over(earlier), F.lit(0)))
-    weights = queues.groupBy("_source").agg(F.first("_weight").alias("w")).agg(F.sum("w")).first()[0] or 1.0
-    allowance = F.greatest(F.lit(1.0), F.col("_weight") / F.lit(float(weights)) * F.lit(float(size * sequences)))
-    # One row for each source in each task that read it.
-    places = staged(queues.select("_source", "_part", "_ahead", allowance.alias("_allowance")), "queues")
-    at = F.col("_ahead") + F.col("_before")
-    dealt = tokens.join(F.broadcast(places), ["_source", "_part"]).select("_id", "doc_tokens", "_ids", "_source", at.alias("_at"), F.floor(at / F.col("_allowance")).alias("_round"))
-    dealt = dealt.repartition("_round").sortWithinPartitions("_round", "_source", "_at").select("_id", "doc_tokens", "_ids")
+    sources = queues.groupBy("_source").agg(F.first("_weight").alias("weight"), F.sum("_tokens").alias("tokens")).select("weight", "tokens").toPandas()
+    weights, least = float(sources["weight"].sum()) or 1.0, 1 / sequences
+    allowance = F.greatest(F.lit(least), F.col("_weight") / F.lit(weights) * F.lit(float(size)))
+    turns, sent = timetable(np.maximum(least, sources["weight"].to_numpy(float) / weights * size), sources["tokens"].to_numpy(float))
+    # One row for each source in each task that read it.  Phases keep rare sources from sending all at once.
+    phase = F.crc32(F.col("_source").cast("binary")) / F.lit(float(1 << 32))
+    places = staged(queues.select("_source", "_part", "_ahead", allowance.alias("_allowance"), phase.alias("_phase")), "queues")
+    at = (F.col("_ahead") + F.col("_before")).alias("_at")
+    queued = tokens.join(F.broadcast(places), ["_source", "_part"]).select("_id", "_source", "doc_tokens", at, "_allowance", "_phase", "_ids")
+    pieces = f"_id {kind}, _source string, doc_tokens long, _at long, _start long, _round long, _ids binary"
+    dealt = map_batches(queued, deal(turns, sent, size), pieces).withColumn("_run", F.floor(F.col("_round") / sequences))
+    dealt = dealt.repartition("_run").sortWithinPartitions("_round", "_source", "_at").select("_id", "doc_tokens", "_start", "_ids")
     packed = map_batches(dealt, fill(size), f"_id {kind}, doc_tokens long, start long, length long, ids binary, sequence_id long, offset long")
     return packed.withColumnRenamed("_id", id)
 

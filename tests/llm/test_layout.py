@@ -77,3 +77,24 @@ def test_each_round_holds_its_proportions(spark):
     part = full[full["source"] == "small"]["length"].sum() / full["length"].sum()
     assert abs(part - 0.25) < 0.02 and full["sequence_id"].nunique() > 20
     assert pack(own.limit(0)).count() == 0
+
+
+def shares(found, source):
+    """The part of ``source`` in each full sequence, in order."""
+    full = found.groupby("sequence_id").filter(lambda g: g["length"].sum() == 2048)
+    return (full["length"] * (full["source"] == source)).groupby(full["sequence_id"]).sum() / 2048
+
+
+def test_each_sequence_holds_its_proportions(spark):
+    rows = [(i, "word " * 20, "big" if i % 4 else "small") for i in range(8000)] + [(8000, "word " * 40000, "small")]
+    own = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = pack(own).join(own.select("doc_id", "source"), "doc_id").toPandas()
+    total = found[found["source"] == "small"]["length"].sum() / found["length"].sum()
+    parts = shares(found, "small")
+    assert len(parts) > 50 and (parts - total).abs().max() < 0.03
+    # Half of each sequence is from a until it ends; then b and c share all the room.
+    own = spark.createDataFrame([(i, "word " * 20, "a" if i % 9 == 0 else "bc"[i % 2]) for i in range(18000)], "doc_id long, text string, source string")
+    found = pack(own, proportions={"a": 2.0, "b": 1.0, "c": 1.0}).join(own.select("doc_id", "source"), "doc_id").toPandas()
+    a, b = shares(found, "a"), shares(found, "b")
+    assert (a > 0.47).sum() > 30 and (a == 0).sum() > 60 and ((a > 0.03) & (a < 0.47)).sum() <= 2
+    assert (b[a > 0.47] - 0.25).abs().max() < 0.03 and (b[a == 0] - 0.5).abs().max() < 0.03
