@@ -21,15 +21,19 @@ from clicktable.sources.tables import read_table
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|textarea|title|iframe|svg|math|select|button|object|video|audio|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|textarea|title|iframe|svg|select|button|object|video|audio|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*+(?:>|\Z))",
     re.I | re.S,
 )
 ATTRIBUTE = re.compile(r"\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+)))?", re.I)
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "mprescripts", "mspace", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: Formulas are part of the line that they stand in.
+INLINE |= {"annotation", "annotation-xml", "maction", "math", "menclose", "merror", "mfenced", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded", "mphantom", "mprescripts", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtext", "munder", "munderover", "semantics"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that a new one of the kind ends, and where that stops.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
+ENDS |= {tag: (set(), set()) for tag in ("mtable", "mtr", "mlabeledtr", "mtd")}
 ASIDE = {"nav", "aside", "footer", "form", "menu", "dialog", "head", "fieldset"}
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "menu", "menubar", "form"}
 #: Words in classes and ids of what isn't part of the article.
@@ -39,6 +43,8 @@ ASIDE_NAME = re.compile(
     r"|site-?header|page-?header|share|sharing|social|related|recommended|newsletter|subscribe|subscription|signup|login|search|popup|modal|overlay|toolbar|skip-link)(?:$|[\s_-])",
     re.I,
 )
+#: Ids of what follows an article in the same container.  Other ids there may be made from titles.
+FOLLOWING = re.compile(r"(?:comments?|commentlist|disqus|respond|replies)(?:[_-](?:list|area|section|thread|wrapper))?", re.I)
 ROOT = {"html", "body", "main", "article"}
 
 
@@ -47,6 +53,8 @@ class Page:
 
     def __init__(self, html: str):
         self.tags, self.paths, self.parents, self.skipped, self.pieces = [""], [""], [0], [False], []
+        #: Elements whose id alone speaks against them, and whether an element is skipped or in one of these.
+        self.doubted, self.outside = {}, [False]
         open_, at = [0], 0
         for found in MARKUP.finditer(html):
             self.text(open_[-1], html[at : found.start()])
@@ -86,8 +94,11 @@ class Page:
     def open(self, open_: list[int], tag: str, attributes: str) -> None:
         values = {m[1].lower(): (m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(attributes)} if "=" in attributes or "hidden" in attributes else {}
         parent = open_[-1]
-        names = f"{values.get('class', '')} {values.get('id', '')}"
-        aside = tag in ASIDE or values.get("role", "").lower() in ASIDE_ROLES or tag not in ROOT and ASIDE_NAME.search(names) is not None
+        aside = tag in ASIDE or values.get("role", "").lower() in ASIDE_ROLES
+        if values and tag not in ROOT and tag not in INLINE and tag not in HEADINGS:
+            aside |= ASIDE_NAME.search(values.get("class", "")) is not None
+            if ASIDE_NAME.search(values.get("id", "")):
+                self.doubted[len(self.tags)] = values["id"]
         aside |= tag == "header" and not any(self.tags[x] in ("article", "main") for x in open_)
         aside |= "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", "")
         general = ".".join(sorted(set(re.sub(r"\d+", "", values.get("class", "")).lower().split())))
@@ -96,12 +107,13 @@ class Page:
         self.paths.append(f"{self.paths[parent]}>{tag}" + f".{general}" * bool(general))
         self.parents.append(parent)
         self.skipped.append(self.skipped[parent] or aside)
+        self.outside.append(self.outside[parent] or aside or len(self.skipped) - 1 in self.doubted)
 
     def scores(self) -> list[float]:
         """For each element, its own and its blocks' text, less what is linked; half of it counts for the element around."""
         found = [0.0] * len(self.tags)
         for element, text in self.pieces:
-            if text is None or self.skipped[element] or text.isspace():
+            if text is None or self.outside[element] or text.isspace():
                 continue
             size, block = float(len(text)), element
             while block and self.tags[block] in INLINE:
@@ -126,14 +138,39 @@ class Page:
 
     def read(self, path: str | None) -> str:
         """The text along ``path``, blocks joined by one space; if the page has no text there, that of its own best container."""
-        tops = {i for i, p in enumerate(self.paths) if p == path and not self.skipped[i]} if path is not None else set()
+        tops = {i for i, p in enumerate(self.paths) if p == path and not self.outside[i]} if path is not None else set()
         return (tops and self.inside(tops)) or self.inside({self.best()})
 
     def inside(self, tops: set[int]) -> str:
         within = [False] * len(self.tags)
         for i, parent in enumerate(self.parents):
             within[i] = i in tops or i > 0 and within[parent]
-        return " ".join("".join(" " if t is None else unescape(t) for i, t in self.pieces if within[i] and (t is None or not self.skipped[i])).split())
+        dropped = self.dropped(within, {i for i in self.doubted if within[i] and i not in tops})
+        return " ".join("".join(" " if t is None else unescape(t) for i, t in self.pieces if within[i] and (t is None or not dropped[i])).split())
+
+    def dropped(self, within: list[bool], doubted: set[int]) -> list[bool]:
+        """What to leave out of an article: of doubted elements, those that are mostly links, and comments after its text."""
+        if not doubted:
+            return self.skipped
+        owner, linked = [0] * len(self.tags), [False] * len(self.tags)
+        for i, parent in enumerate(self.parents):
+            owner[i] = i if i in doubted else owner[parent]
+            linked[i] = self.tags[i] == "a" or linked[parent]
+        sizes, links, begins, last = dict.fromkeys(doubted, 0), dict.fromkeys(doubted, 0), {}, -1
+        for at, (i, text) in enumerate(self.pieces):
+            if text is None or not within[i] or self.skipped[i] or text.isspace():
+                continue
+            if owner[i]:
+                begins.setdefault(owner[i], at)
+                sizes[owner[i]] += len(text)
+                links[owner[i]] += len(text) * linked[i]
+            else:
+                last = at
+        found = self.skipped[:]
+        for i, parent in enumerate(self.parents):
+            own = i in begins and (2 * links[i] > sizes[i] or begins[i] > last and FOLLOWING.fullmatch(self.doubted[i]) is not None)
+            found[i] |= own or found[parent]
+        return found
 
 
 def vote(batches):

@@ -116,3 +116,15 @@ def test_main_text(spark):
 def test_broken_markup():
     assert Page("<article><p>first text<div>second text</article></p>c <!-- open").read(None) == "first text second text"
     assert Page("<p title='x>1</p><p>" + "word " * 9).read(None).endswith("word")
+
+
+def test_sections_named_by_their_titles_are_kept():
+    links = "<ul id='related'><li><a href='/1'>Another page</a><li><a href='/2'>One more</a></ul>"
+    inner = (
+        f"<p>{'Some text. ' * 30}</p><h2 id='discussion'>Discussion</h2><p>We <span class='notice'>noticed</span> it.</p>{links}"
+        "<section id='social-impact'><h2 class='related'>Social impact</h2><p>None.</p></section><div id='related-work'><p>Much.</p></div>"
+        "<p>Let <math><msup><mi>x</mi><mn>2</mn></msup><mo>=</mo><mn>4</mn></math> hold.</p><div id='comments'><p>I disagree.</p></div>"
+    )
+    text = "Some text. " * 30 + "Discussion We noticed it. Social impact None. Much. Let x2=4 hold."
+    assert Page(f"<body><article>{inner}</article>").read(None) == text
+    assert Page(f"<body><div id='sidebar'><p>{'Aside. ' * 90}</p></div><div class='post'>{inner}</div>").read(None) == text
