@@ -8,7 +8,7 @@ out (``partitionBy("worker")``) or joined to the records.
 
 Random orders are seeded by hashing ``seed:key`` with MD5, so they do not
 depend on partitioning, file order or ``rand()`` state; positions come from
-the bucketed gap-free rank of :mod:`clicktable.operators.vocab`.
+the gap-free rank of :mod:`clicktable.operators.vocab`.
 """
 
 from __future__ import annotations
@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 from clicktable.functions.arrays import pad_right
 from clicktable.operators.vocab import rank_in_order
 
-# MD5 hex digits are uniform, so a 4-digit prefix gives 65,536 even buckets.
-HASH_PREFIX = 4
-
 
 def seeded_key(seed, key: Column, *salts) -> Column:
     """Uniform, reproducible sort key: MD5 of ``seed[:salt...]:key`` plus the key itself.
@@ -38,7 +35,7 @@ def seeded_key(seed, key: Column, *salts) -> Column:
 def shuffle_positions(df: DataFrame, key: str, seed: int = 42, group_cols=(), salts=()) -> DataFrame:
     """Add ``position``: 0-based place of each row in a seeded random order per group."""
     keyed = df.withColumn("_order", seeded_key(seed, F.col(key), *salts))
-    ranked = rank_in_order(keyed, list(group_cols), ["_order"], "_rank", HASH_PREFIX)
+    ranked = rank_in_order(keyed, list(group_cols), ["_order"], "_rank")
     return ranked.withColumn("position", F.col("_rank") - 1).drop("_order", "_rank")
 
 

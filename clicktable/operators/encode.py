@@ -1,14 +1,15 @@
 """Encode examples with their vocabularies and pad the id lists.
 
-Encoding 83 features must not mean 83 joins.  Examples are unpivoted to one
-row per element ``(feature, pos, value)``, joined once to the vocabulary and
-regrouped per line.
+Most features have few values.  Their vocabularies are sent to all tasks as
+dictionaries, as long as these stay within ``DICTIONARY_BYTES``, and each Arrow
+batch of examples is encoded where it lies, without a shuffle.
 
-Scale notes:
+The values of the other features are unpivoted to one row per element, joined to
+their vocabularies and regrouped per line:
 
-* The default ``'0'`` always has id 0, so its elements -- most of them -- stay
-  out of the join and the shuffles.  Every line sends one header row with the
-  lengths of its lists, and what no element fills is 0.
+* The default ``'0'`` always has id 0, so its elements stay out of the join and
+  the shuffles.  Every line sends one header row with all that is encoded so far,
+  and what no element fills is 0.
 * The join is a plain equi-join, so Spark broadcasts the vocabulary when its
   measured size is small (adaptive execution re-plans on the actual shuffle
   size) and otherwise shuffles both sides.
@@ -23,6 +24,8 @@ Scale notes:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,28 +38,122 @@ from clicktable.session import ship_package, staged
 from clicktable.spec import SPARSE, VARLEN, FeatureSpec
 
 DEFAULT_SALT_BUCKETS = 32
+#: Size of all dictionaries that a task holds, at most: each value's text, its id and an offset.
+DICTIONARY_BYTES = 16 << 20
 #: Feature number of the header row that every line has.
 HEADER = -1
 
 
-def _elements(examples: DataFrame, sparse: list[str], varlen: list[str]) -> DataFrame:
-    """``line_id, _same, _line, _f, pos, value``: each line's header, and its elements other than ``'0'``.
+def dictionaries(vocab: DataFrame, names: list[str], most: int = DICTIONARY_BYTES) -> dict[str, tuple[pa.Array, np.ndarray]]:
+    """Values and ids of the smallest vocabularies among ``names``, as many as fit into ``most`` bytes together."""
+    own = vocab.filter(F.col("feature").isin(names))
+    sizes = own.groupBy("feature").agg(F.sum(F.octet_length("value") + 16).alias("bytes")).collect()  # one row per feature
+    sizes = {name: 0 for name in names} | {r["feature"]: r["bytes"] for r in sizes}
+    kept, total = [], 0
+    for name in sorted(names, key=lambda n: (sizes[n], n)):
+        total += sizes[name]
+        if total > most:
+            break
+        kept.append(name)
+    table = own.filter(F.col("feature").isin(kept)).select("feature", "value", F.col("id").cast("long").alias("id")).toArrow()
+    table = table.sort_by("feature").combine_chunks()
+    features = table.column("feature").to_pylist()
+    found, low = {name: (pa.array([], pa.string()), np.zeros(0, np.int64)) for name in kept}, 0
+    while low < len(features):
+        high = low + features.count(features[low])
+        part = table.slice(low, high - low)
+        found[features[low]] = (pa.array(part.column("value").to_pylist(), pa.string()), part.column("id").to_numpy().copy())
+        low = high
+    return found
+
+
+def look_up(values: pa.Array, name: str, dictionary: tuple[pa.Array, np.ndarray], unseen: str) -> np.ndarray:
+    """Ids of raw values; ``'0'`` and null give 0."""
+    known, ids = dictionary
+    at = pc.fill_null(pc.index_in(values, value_set=known, skip_nulls=True), -1).to_numpy(zero_copy_only=False)
+    if unseen == "error":
+        missing = (at < 0) & pc.fill_null(pc.not_equal(values, "0"), False).to_numpy(zero_copy_only=False)
+        if missing.any():
+            raise ValueError(f"value missing from vocabulary: {name}={values[int(np.argmax(missing))]}")
+    return np.where(at < 0, 0, np.append(ids, 0)[at])
+
+
+@dataclass
+class Layout:
+    """Where a line's ids go: one for each sparse feature, a list for each varlen feature."""
+
+    sparse: list[str]
+    varlen: list[str]
+    pads: list[int]
+    pad: bool
+    truncate: bool
+
+    def ends(self, sizes: np.ndarray) -> np.ndarray:
+        """Where each list starts among all, with the end added, for the sizes (lines x lists) of the raw lists."""
+        sizes = np.maximum(sizes, self.pads) if self.pad else sizes
+        sizes = np.minimum(sizes, self.pads) if self.truncate else sizes
+        return np.append(0, np.cumsum(sizes.ravel()))
+
+    def put(self, items: np.ndarray, ends: np.ndarray, cell: np.ndarray, pos: np.ndarray, ids: np.ndarray) -> None:
+        """Write ids to their positions within the lists ``cell``; positions that are cut off are left out."""
+        kept = pos < np.diff(ends)[cell]
+        items[ends[cell[kept]] + pos[kept]] = ids[kept]
+
+    def columns(self, cells: np.ndarray, items: np.ndarray, ends: np.ndarray) -> dict[str, pa.Array]:
+        """The ids as one map for each kind."""
+        rows, found = len(cells), {}
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(items))
+        for kind, names, values in ((SPARSE, self.sparse, pa.array(cells.ravel())), (VARLEN, self.varlen, lists)):
+            if names:
+                keys = pa.array(names, pa.string()).take(pa.array(np.tile(np.arange(len(names)), rows)))
+                found[kind] = pa.MapArray.from_arrays(pa.array(np.arange(rows + 1) * len(names), pa.int32()), keys, values)
+        return found
+
+    def encode(self, batch: pa.RecordBatch, known: dict, unseen: str) -> dict[str, pa.Array]:
+        """Ids of all features that have a dictionary; 0 for the others."""
+        cells = np.zeros((batch.num_rows, len(self.sparse)), np.int64)
+        for i, name in enumerate(self.sparse):
+            if name in known:
+                cells[:, i] = look_up(batch.column(name), name, known[name], unseen)
+        lists = [batch.column(name) for name in self.varlen]
+        sizes = np.stack([pc.fill_null(x.value_lengths(), 0).to_numpy(zero_copy_only=False) for x in lists], axis=1) if lists else np.zeros((batch.num_rows, 0), int)
+        ends = self.ends(sizes)
+        items = np.zeros(ends[-1], np.int64)
+        for i, (name, column) in enumerate(zip(self.varlen, lists)):
+            if name in known:
+                row = pc.list_parent_indices(column).to_numpy()
+                first = np.append(0, np.cumsum(sizes[:, i]))[row]
+                self.put(items, ends, row * len(lists) + i, np.arange(len(row)) - first, look_up(pc.list_flatten(column), name, known[name], unseen))
+        return self.columns(cells, items, ends)
+
+
+def encode_small(rows: DataFrame, layout: Layout, known: dict, unseen: str, keep: list[str]) -> DataFrame:
+    """Columns ``keep`` and the maps of ids, each batch encoded where it lies."""
+    shared = rows.sparkSession.sparkContext.broadcast(known)
+
+    def apply(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in keep} | layout.encode(batch, shared.value, unseen))
+
+    types = dict(rows.dtypes)
+    return rows.mapInArrow(apply, ", ".join([f"{c} {types[c]}" for c in keep] + map_fields(layout)))
+
+
+def map_fields(layout: Layout) -> list[str]:
+    return ["sparse map<string,bigint>"] * bool(layout.sparse) + ["varlen map<string,array<bigint>>"] * bool(layout.varlen)
+
+
+def _elements(coded: DataFrame, names: list[str], kinds: dict[str, str], maps: list[str]) -> DataFrame:
+    """``line_id, _same, _line, _f, pos, value``: each line's header, and its elements of ``names`` other than ``'0'``.
 
-    ``_f`` numbers the features, sparse ones first.  ``_same`` is equal for equal
-    lines.  Only headers have a ``_line``: its split, label and list lengths.
+    ``_same`` is equal for equal lines.  Only headers have a ``_line``: split,
+    label and the ids that are known already.
     """
-    names = sparse + varlen
     entries = [F.struct(F.lit(HEADER).alias("f"), F.array(F.lit("")).alias("values"))]
     for i, name in enumerate(names):
-        values = F.array(F.col(name)) if i < len(sparse) else F.col(name)
+        values = F.array(F.col(name)) if kinds[name] == SPARSE else F.col(name)
         entries.append(F.struct(F.lit(i).alias("f"), values.alias("values")))
-    sizes = F.array(*[F.size(name) for name in varlen]).cast("array<int>")
-    per_feature = examples.select(
-        "line_id",
-        F.xxhash64("split", "label", *names).alias("_same"),
-        F.struct("split", "label", sizes.alias("sizes")).alias("_line"),
-        F.explode(F.array(*entries)).alias("_e"),
-    )
+    per_feature = coded.select("line_id", "_same", F.struct("split", "label", *maps).alias("_line"), F.explode(F.array(*entries)).alias("_e"))
     return per_feature.select(
         "line_id",
         "_same",
@@ -75,8 +172,6 @@ def _lookup_ids(
     salt_buckets: int,
 ) -> DataFrame:
     """Add ``id`` to each element by a salted equi-join on feature and value; headers have none."""
-    if unseen not in ("error", "zero"):
-        raise ValueError(f"unseen must be 'error' or 'zero', not {unseen!r}")
     hot = sorted({f"{names.index(f)} {v}" for f, v in hot_values if f in names and v != "0"})
     is_hot = F.concat_ws(" ", "_f", "value").isin(hot) if hot else F.lit(False)
     is_header = F.col("_f") == HEADER
@@ -99,34 +194,29 @@ def _lookup_ids(
     return joined.withColumn("id", ident.cast("long"))
 
 
-def _fill(sparse: list[str], varlen: list[str], pads: list[int], pad: bool, truncate: bool):
-    """Arrow function that puts each line's ids in their places among zeros, as one map for each kind."""
-
-    def maps(names: list[str], rows: int, values: pa.Array) -> pa.Array:
-        keys = pa.array(names, pa.string()).take(pa.array(np.tile(np.arange(len(names)), rows)))
-        return pa.MapArray.from_arrays(pa.array(np.arange(rows + 1) * len(names), pa.int32()), keys, values)
+def _fill(layout: Layout, names: list[str]):
+    """Arrow function that puts the joined ids of ``names`` in their places among those known already."""
+    sparse = np.array([layout.sparse.index(n) if n in layout.sparse else -1 for n in names])
+    varlen = np.array([layout.varlen.index(n) if n in layout.varlen else -1 for n in names])
 
     def apply(batches):
         for batch in batches:
             entries, line, n = batch.column("_ids"), batch.column("_line"), batch.num_rows
             row, found = pc.list_parent_indices(entries).to_numpy(), pc.list_flatten(entries)
             f, pos, ids = (pc.struct_field(found, name).to_numpy(zero_copy_only=False) for name in ("_f", "pos", "id"))
-            out = {"line_id": batch.column("line_id"), "_copies": batch.column("_copies")}
-            out |= {name: pc.struct_field(line, name) for name in ("split", "label")}
-            if sparse:
-                own, cells = f < len(sparse), np.zeros((n, len(sparse)), np.int64)
-                cells[row[own], f[own]] = ids[own]
-                out["sparse"] = maps(sparse, n, pa.array(cells.ravel()))
-            if varlen:
-                lengths = pc.list_flatten(pc.struct_field(line, "sizes")).to_numpy().reshape(n, len(varlen))
-                lengths = np.maximum(lengths, pads) if pad else lengths
-                lengths = (np.minimum(lengths, pads) if truncate else lengths).ravel()
-                at, own = np.concatenate([[0], np.cumsum(lengths)]), f >= len(sparse)
-                cell, pos, ids = row[own] * len(varlen) + f[own] - len(sparse), pos[own], ids[own]
-                kept, items = pos < lengths[cell], np.zeros(at[-1], np.int64)
-                items[at[cell[kept]] + pos[kept]] = ids[kept]
-                out["varlen"] = maps(varlen, n, pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(items)))
-            yield pa.RecordBatch.from_pydict(out)
+            cells, items, ends = np.zeros((n, 0), np.int64), np.zeros(0, np.int64), np.zeros(1, np.int64)
+            if layout.sparse:
+                cells = pc.struct_field(line, SPARSE).items.to_numpy().reshape(n, -1).copy()
+                own = sparse[f] >= 0
+                cells[row[own], sparse[f[own]]] = ids[own]
+            if layout.varlen:
+                lists = pc.struct_field(line, VARLEN).items
+                items, ends = pc.list_flatten(lists).to_numpy().copy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+                own = varlen[f] >= 0
+                layout.put(items, ends, row[own] * len(layout.varlen) + varlen[f[own]], pos[own], ids[own])
+            kept = {"line_id": batch.column("line_id"), "_copies": batch.column("_copies")}
+            kept |= {name: pc.struct_field(line, name) for name in ("split", "label")}
+            yield pa.RecordBatch.from_pydict(kept | layout.columns(cells, items, ends))
 
     return apply
 
@@ -141,29 +231,42 @@ def encode_examples(
     truncate: bool = False,
     hot_values: list[tuple[str, str]] | None = None,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    dictionary_bytes: int = DICTIONARY_BYTES,
 ) -> DataFrame:
     """Encoded rows ``line_id, split, label, sparse, varlen``.
 
     ``sparse`` maps each sparse feature to its id; ``varlen`` maps each
     varlen feature to its id list, right-padded with 0 to its pad length
     when ``pad`` (never truncated unless ``truncate``).  ``vocab`` holds
-    ``feature, value, id`` for every feature to encode.  ``unseen='error'``
-    fails the job on a value missing from it, ``'zero'`` encodes it as 0.
+    ``feature, value, id`` for every feature to encode, and is read more than
+    once.  ``unseen='error'`` fails the job on a value missing from it,
+    ``'zero'`` encodes it as 0.
     """
+    if unseen not in ("error", "zero"):
+        raise ValueError(f"unseen must be 'error' or 'zero', not {unseen!r}")
     ship_package(examples.sparkSession)
     sparse = sorted(spec.sparse) if SPARSE in kinds else []
     varlen = list(spec.varlen) if VARLEN in kinds else []
-    elements = _elements(examples, sparse, varlen)
-    coded = _lookup_ids(elements, vocab, sparse + varlen, unseen, hot_values or [], salt_buckets)
-    grouped = coded.groupBy("line_id", "_same").agg(
+    layout = Layout(sparse, varlen, [spec.pad_length[f] for f in varlen], pad, truncate)
+    names = sparse + varlen
+    known = dictionaries(vocab, names, dictionary_bytes)
+    large = [name for name in names if name not in known]
+    rows = examples.select("line_id", "split", "label", *names)
+    if not large:
+        return encode_small(rows, layout, known, unseen, ["line_id", "split", "label"])
+
+    rows = rows.withColumn("_same", F.xxhash64("split", "label", *names))
+    coded = encode_small(rows, layout, known, unseen, ["line_id", "split", "label", "_same", *large])
+    elements = _elements(coded, large, spec.kinds, [kind for kind, own in ((SPARSE, sparse), (VARLEN, varlen)) if own])
+    joined = _lookup_ids(elements, vocab, large, unseen, hot_values or [], salt_buckets)
+    grouped = joined.groupBy("line_id", "_same").agg(
         F.first("_line", ignorenulls=True).alias("_line"),
         F.count("_line").alias("_copies"),
         F.collect_set(F.when(F.col("_f") != HEADER, F.struct("_f", "pos", "id"))).alias("_ids"),
     )
     types = dict(examples.dtypes)
-    schema = f"line_id {types['line_id']}, _copies long, split {types['split']}, label {types['label']}"
-    schema += ", sparse map<string,bigint>" * bool(sparse) + ", varlen map<string,array<bigint>>" * bool(varlen)
-    filled = grouped.drop("_same").mapInArrow(_fill(sparse, varlen, [spec.pad_length[f] for f in varlen], pad, truncate), schema)
+    fields = [f"line_id {types['line_id']}", "_copies long", f"split {types['split']}", f"label {types['label']}", *map_fields(layout)]
+    filled = grouped.drop("_same").mapInArrow(_fill(layout, large), ", ".join(fields))
     return filled.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).drop("_copy", "_copies")
 
 
@@ -172,14 +275,13 @@ def fit_and_encode(
 ) -> DataFrame:
     """Encode examples with vocabularies fitted on them, or on the split ``fit_on``; values it lacks become 0.
 
-    Examples and value counts are written once, so nothing upstream runs
-    twice, and the counts tell which values are hot.
+    Examples, value counts and vocabularies are written once, so nothing
+    upstream runs twice, and the counts tell which values are hot.
     """
     examples = staged(examples, "examples")
     rows = examples.filter(F.col("split") == fit_on) if fit_on else examples
     counts = staged(voc.value_counts(rows, spec, kinds), "value-counts")
-    fitted = [voc.fit_vocab(counts, spec, kind).select("feature", "value", "id") for kind in kinds]
-    vocab = fitted[0] if len(fitted) == 1 else fitted[0].unionByName(fitted[1])
+    vocab = staged(voc.fit_vocab(counts, spec, kinds), "vocab")
     unseen = "zero" if fit_on else "error"
     return encode_examples(examples, spec, vocab, kinds, unseen, pad, hot_values=hot_values_of(counts))
 

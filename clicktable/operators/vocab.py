@@ -2,138 +2,85 @@
 
 A vocabulary maps every distinct value of a feature to a gap-free id in
 ascending binary string order (``'10' < '42' < '9'``), with ``'0'`` reserved
-as id 0.  It is never collected: values are deduplicated with a partial
-aggregate, and ids come from a two-level rank (see :func:`rank_in_order`) so
-that even a feature with tens of millions of values is spread over many
-tasks.
+as id 0.  Values are counted with partial aggregates, and ids come from sorted
+ranges (see :func:`rank_in_order`), so that even a feature with tens of millions
+of values is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktable.operators.numbering import numbered, placed
+from clicktable.session import ship_package, staged
 from clicktable.spec import SPARSE, VARLEN, FeatureSpec
 
-# Values are decimal text, so a prefix of 4 characters gives at most
-# 11,110 buckets per feature: small enough for the offsets table, fine
-# enough that no bucket holds a large share of one feature.
-DEFAULT_PREFIX = 4
+def count_batches(names: list[tuple[str, str]]):
+    """Arrow function that counts each feature's values of a batch."""
 
+    def apply(batches):
+        for batch in batches:
+            for name, kind in names:
+                column = batch.column(name)
+                found = pc.value_counts(column if kind == SPARSE else pc.list_flatten(column))
+                if len(found):
+                    alike = {c: pa.repeat(pa.scalar(x), len(found)) for c, x in (("feature", name), ("kind", kind))}
+                    yield pa.RecordBatch.from_pydict(alike | {"value": found.field("values"), "n": found.field("counts")})
 
-def feature_elements(examples: DataFrame, spec: FeatureSpec, kinds=(SPARSE, VARLEN), keys=("line_id",)) -> DataFrame:
-    """Long form of wide examples: ``*keys, feature, kind, pos, value``.
-
-    A sparse feature gives one element at pos 0; a varlen list one element
-    per position.
-    """
-    entries = []
-    for f in spec.features:
-        if spec.kinds[f] not in kinds:
-            continue
-        values = F.array(F.col(f)) if spec.kinds[f] == SPARSE else F.col(f)
-        entries.append(F.struct(F.lit(f).alias("feature"), F.lit(spec.kinds[f]).alias("kind"), values.alias("values")))
-    per_feature = examples.select(*keys, F.explode(F.array(*entries)).alias("_e"))
-    return per_feature.select(
-        *keys,
-        F.col("_e.feature").alias("feature"),
-        F.col("_e.kind").alias("kind"),
-        F.posexplode("_e.values").alias("pos", "value"),
-    )
+    return apply
 
 
 def value_counts(examples: DataFrame, spec: FeatureSpec, kinds=(SPARSE, VARLEN)) -> DataFrame:
     """``feature, kind, value, n``: occurrences of every distinct value.
 
-    One hash aggregate with map-side combine: a value repeated on millions
-    of lines crosses the shuffle once per task, not once per line.
+    Values are counted in Arrow batches first, so one repeated on millions of
+    lines leaves a task once for each batch, not once for each line.
     """
-    return (
-        feature_elements(examples, spec, kinds)
-        .groupBy("feature", "kind", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    names = [(f, spec.kinds[f]) for f in spec.features if spec.kinds[f] in kinds]
+    ship_package(examples.sparkSession)
+    counts = examples.select(*[f for f, _ in names]).mapInArrow(count_batches(names), "feature string, kind string, value string, n long")
+    return counts.groupBy("feature", "kind", "value").agg(F.sum("n").alias("n"))
 
 
-def distinct_values(examples: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Every distinct ``(feature, kind, value)`` over both kinds."""
-    return feature_elements(examples, spec).select("feature", "kind", "value").distinct()
+def distinct_values(examples: DataFrame, spec: FeatureSpec, kinds=(SPARSE, VARLEN)) -> DataFrame:
+    """Every distinct ``(feature, kind, value)``."""
+    return value_counts(examples, spec, kinds).drop("n")
 
 
-def rank_in_order(
-    df: DataFrame,
-    group_cols: list[str],
-    order_cols: list[str],
-    rank_col: str = "rank",
-    prefix_len: int = DEFAULT_PREFIX,
-) -> DataFrame:
-    """Gap-free 1-based rank of unique rows within ``group_cols`` by ``order_cols``.
+def rank_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str], rank_col: str = "rank") -> DataFrame:
+    """Gap-free 1-based rank of rows within ``group_cols`` by ``order_cols``; group columns must not be null.
 
-    A plain ``row_number`` over ``partitionBy(group)`` puts a whole group in
-    one task.  Instead each row falls in a bucket -- the leading order
-    columns plus a prefix of the last one, which preserves string order.
-    Rows are numbered within buckets in parallel, bucket sizes are summed
-    into running offsets (a table of at most groups x buckets rows), and the
-    offset is added back.  Rows must be unique in ``group_cols + order_cols``.
+    Sampled splitters deal the sorted rows out over all tasks, however alike
+    their values begin, so no task holds a whole group.  ``df`` is read twice.
     """
-    last = order_cols[-1]
-    bucket_cols = [*order_cols[:-1], "_bucket"]
-    bucketed = df.withColumn("_bucket", F.substring(F.col(last), 1, prefix_len))
-    # Number rows and count them in one window over (group, bucket): both
-    # branches below then read the same shuffle, which Spark reuses.
-    in_bucket = Window.partitionBy(*group_cols, *bucket_cols)
-    ranked = bucketed.withColumns(
-        {"_local": F.row_number().over(in_bucket.orderBy(F.col(last))), "_size": F.count(F.lit(1)).over(in_bucket)}
-    )
-    sizes = ranked.filter(F.col("_local") == 1).select(*group_cols, *bucket_cols, "_size")
-    before = Window.partitionBy(*group_cols).orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group_cols, *bucket_cols, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    return (
-        ranked.join(offsets, [*group_cols, *bucket_cols])
-        .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_bucket", "_local", "_size", "_offset")
-    )
+    ranked = numbered(placed(df, group_cols, order_cols), group_cols, order_cols, "_at")
+    return ranked.withColumn(rank_col, (F.col("_at") + 1).cast("bigint")).drop("_at")
 
 
-def fit_vocab(values: DataFrame, spec: FeatureSpec, kind: str, prefix_len: int = DEFAULT_PREFIX) -> DataFrame:
-    """Vocabulary ``feature, value, id`` of one kind from distinct ``(feature, value)`` rows.
+def fit_vocab(values: DataFrame, spec: FeatureSpec, kinds=(SPARSE, VARLEN)) -> DataFrame:
+    """Vocabulary ``feature, kind, value, id`` from distinct ``(feature, kind, value)`` rows.
 
-    ``'0'`` is id 0 for every declared feature of the kind, present even
+    ``'0'`` is id 0 for every declared feature of these kinds, present even
     when no row holds it; other values get 1..N in binary string order.
-    Extra columns of ``values`` (such as counts) are kept on the rows.
     """
-    spark = values.sparkSession
-    extra = [c for c in values.columns if c not in ("feature", "kind", "value")]
-    # only the columns the rank needs, so both of its branches share one shuffle
-    nonzero = values.filter((F.col("kind") == kind) & (F.col("value") != "0")).select("feature", "value", *extra)
-    ranked = rank_in_order(nonzero, ["feature"], ["value"], "id", prefix_len)
-    reserved = spark.createDataFrame(
-        [(f, "0", 0) for f in spec.features if spec.kinds[f] == kind], "feature string, value string, id bigint"
-    )
-    for c in extra:
-        reserved = reserved.withColumn(c, F.lit(None).cast(values.schema[c].dataType))
-    cols = ["feature", "value", "id", *extra]
-    return ranked.select(*cols).unionByName(reserved.select(*cols))
-
-
-def sparse_vocab(examples: DataFrame, spec: FeatureSpec, prefix_len: int = DEFAULT_PREFIX) -> DataFrame:
-    """Vocabulary of every sparse feature (values as in the pivoted examples)."""
-    return fit_vocab(distinct_values_of(examples, spec, SPARSE), spec, SPARSE, prefix_len)
-
-
-def varlen_vocab(examples: DataFrame, spec: FeatureSpec, prefix_len: int = DEFAULT_PREFIX) -> DataFrame:
-    """Vocabulary of every varlen feature over all list elements."""
-    return fit_vocab(distinct_values_of(examples, spec, VARLEN), spec, VARLEN, prefix_len)
+    kept = F.col("kind").isin(list(kinds)) & (F.col("value") != "0")
+    ranked = rank_in_order(values.filter(kept).select("feature", "kind", "value"), ["feature"], ["value"], "id")
+    reserved = [(f, spec.kinds[f], "0", 0) for f in spec.features if spec.kinds[f] in kinds]
+    zeros = values.sparkSession.createDataFrame(reserved, "feature string, kind string, value string, id bigint")
+    return ranked.select(*zeros.columns).unionByName(zeros)
 
 
-def distinct_values_of(examples: DataFrame, spec: FeatureSpec, kind: str) -> DataFrame:
-    return feature_elements(examples, spec, kinds=(kind,)).select("feature", "kind", "value").distinct()
+def examples_vocab(examples: DataFrame, spec: FeatureSpec, kinds=(SPARSE, VARLEN)) -> DataFrame:
+    """Vocabulary of every feature of these kinds, over all values of wide examples."""
+    return fit_vocab(staged(distinct_values(examples, spec, kinds), "values"), spec, kinds)
 
 
-def global_rank(values: DataFrame, prefix_len: int = DEFAULT_PREFIX) -> DataFrame:
+def global_rank(values: DataFrame) -> DataFrame:
     """One gap-free index over all ``(feature, value)`` rows, sorted by feature then value."""
-    ranked = rank_in_order(values.select("feature", "value"), [], ["feature", "value"], "rank", prefix_len)
-    return ranked.select("feature", "value", "rank")
+    return rank_in_order(staged(values.select("feature", "value"), "values"), [], ["feature", "value"], "rank").select("feature", "value", "rank")
 
 
 def vocab_sizes(vocab: DataFrame, spec: FeatureSpec) -> DataFrame:

@@ -123,14 +123,16 @@ def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     return vocab.distinct_values(ex, spec)
 
 
+def _vocab(spark: SparkSession, folder: str, kinds) -> DataFrame:
+    return vocab.examples_vocab(*wide_examples(spark, folder, kinds), kinds)
+
+
 def sparse_vocab(spark: SparkSession, folder: str) -> DataFrame:
-    ex, spec = wide_examples(spark, folder, kinds=(SPARSE,))
-    return vocab.sparse_vocab(ex, spec)
+    return _vocab(spark, folder, (SPARSE,)).drop("kind")
 
 
 def varlen_vocab(spark: SparkSession, folder: str) -> DataFrame:
-    ex, spec = wide_examples(spark, folder, kinds=(VARLEN,))
-    return vocab.varlen_vocab(ex, spec)
+    return _vocab(spark, folder, (VARLEN,)).drop("kind")
 
 
 def global_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,15 +140,9 @@ def global_rank(spark: SparkSession, folder: str) -> DataFrame:
     return vocab.global_rank(vocab.distinct_values(ex, spec))
 
 
-def both_vocabs(ex: DataFrame, spec: FeatureSpec) -> DataFrame:
-    return vocab.sparse_vocab(ex, spec).withColumn("kind", F.lit(SPARSE)).unionByName(
-        vocab.varlen_vocab(ex, spec).withColumn("kind", F.lit(VARLEN))
-    )
-
-
 def vocab_sizes(spark: SparkSession, folder: str) -> DataFrame:
     ex, spec = wide_examples(spark, folder)
-    return vocab.vocab_sizes(both_vocabs(ex, spec), spec)
+    return vocab.vocab_sizes(vocab.examples_vocab(ex, spec), spec)
 
 
 def profile_features(spark: SparkSession, folder: str) -> DataFrame:

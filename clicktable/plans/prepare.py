@@ -6,10 +6,10 @@ executor) never recompute the parse:
 1. parse every line once (persisted), writing rejected lines with their
    reason to ``quarantine/`` and accepted wide examples to ``examples/``;
 2. count values per feature with one partial aggregate (``value_counts/``);
-3. fit both vocabularies from the counts with the bucketed rank and write
-   them one part per feature (``vocab/feature=<name>/``);
-4. encode with one salted join (hot values found in the counts) and write
-   ``encoded/``;
+3. fit both vocabularies from the counts and write them one part per feature
+   (``vocab/feature=<name>/``);
+4. encode, small vocabularies as dictionaries and large ones with one salted
+   join (hot values found in the counts), and write ``encoded/``;
 5. write each split as a fixed number of record shards and the manifest.
 
 Intermediate tables go to a fresh ``run-<id>`` folder under the output
@@ -35,7 +35,7 @@ from clicktable.operators import vocab as voc
 from clicktable.session import _to_local
 from clicktable.sources import tfrecord
 from clicktable.sources.files import read_text, write_text
-from clicktable.spec import SPARSE, VARLEN, FeatureSpec
+from clicktable.spec import FeatureSpec
 
 DEFAULT_SHARDS = 20
 #: A larger vocabulary is written by several tasks, into several files of its feature's folder.
@@ -152,16 +152,14 @@ def prepare_dataset(
     counts = spark.read.parquet(ds.path("value_counts"))
 
     # 3. vocabularies, one part per feature
-    vocab = voc.fit_vocab(counts, spec, SPARSE).withColumn("kind", F.lit(SPARSE)).unionByName(
-        voc.fit_vocab(counts, spec, VARLEN).withColumn("kind", F.lit(VARLEN))
-    )
+    vocab = voc.fit_vocab(counts, spec)
     part = F.floor(F.col("id") / VALUES_PER_FILE)
     vocab.select("feature", "kind", "value", "id").repartition("feature", part).write.mode(save).partitionBy(
         "feature"
     ).parquet(ds.path("vocab"))
     vocab = ds.vocab(spark)
 
-    # 4. encode with a salted join; hot values come from the counts
+    # 4. encode; hot values come from the counts
     hot = enc.hot_values_of(counts)
     encoded = enc.encode_examples(examples, spec, vocab, unseen=unseen, truncate=truncate, hot_values=hot)
     encoded.write.mode(save).parquet(ds.path("encoded"))

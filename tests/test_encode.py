@@ -26,24 +26,32 @@ def found(encoded):
     return sorted((r["line_id"], r["label"], r["sparse"]["f1"], r["sparse"]["f2"], tuple(r["varlen"]["f51"])) for r in encoded.collect())
 
 
+#: All vocabularies as dictionaries, the smallest one, and none.
+ROOM = [1000, 40, 0]
+
+
+@pytest.mark.parametrize("room", ROOM)
 @pytest.mark.parametrize("hot", [[], [("f1", "42"), ("f51", "3")]])
-def test_ids_by_hand(spark, hot):
+def test_ids_by_hand(spark, hot, room):
     examples, vocab = tables(spark)
-    assert found(encode.encode_examples(examples, SPEC, vocab, hot_values=hot)) == PADDED
+    assert len(encode.dictionaries(vocab, ["f1", "f2", "f51"], room)) == {1000: 3, 40: 1, 0: 0}[room]
+    assert found(encode.encode_examples(examples, SPEC, vocab, hot_values=hot, dictionary_bytes=room)) == PADDED
 
 
-def test_lengths(spark):
+@pytest.mark.parametrize("room", ROOM)
+def test_lengths(spark, room):
     examples, vocab = tables(spark)
-    assert [r[4] for r in found(encode.encode_examples(examples, SPEC, vocab, truncate=True))][0] == (2, 0, 1)
-    plain = found(encode.encode_examples(examples, SPEC, vocab, pad=False))
+    assert [r[4] for r in found(encode.encode_examples(examples, SPEC, vocab, truncate=True, dictionary_bytes=room))][0] == (2, 0, 1)
+    plain = found(encode.encode_examples(examples, SPEC, vocab, pad=False, dictionary_bytes=room))
     assert [r[4] for r in plain] == [(2, 0, 1, 1), (0,), (1,), (1,), (1,), (2, 2)]
 
 
-def test_unseen_values(spark):
+@pytest.mark.parametrize("room", ROOM)
+def test_unseen_values(spark, room):
     examples, vocab = tables(spark, [(1, "valid", 1, "43", "5", ["8", "7"])])
-    assert found(encode.encode_examples(examples, SPEC, vocab, unseen="zero")) == [(1, 1, 0, 1, (0, 2, 0))]
+    assert found(encode.encode_examples(examples, SPEC, vocab, unseen="zero", dictionary_bytes=room)) == [(1, 1, 0, 1, (0, 2, 0))]
     with pytest.raises(Exception, match="value missing from vocabulary: f"):
-        encode.encode_examples(examples, SPEC, vocab).collect()
+        encode.encode_examples(examples, SPEC, vocab, dictionary_bytes=room).collect()
 
 
 def test_fit_on_one_split(spark):

@@ -44,7 +44,7 @@ def test_hand_case_examples(spark):
 
 def test_hand_case_encoding(spark):
     ex = parse.examples(parse.parse_log_lines(lines(spark)), SPEC)
-    sv, vv = vocab.sparse_vocab(ex, SPEC), vocab.varlen_vocab(ex, SPEC)
+    sv, vv = (vocab.examples_vocab(ex, SPEC, (kind,)).drop("kind") for kind in ("sparse", "varlen"))
     assert sorted(map(tuple, sv.collect())) == [
         ("f1", "0", 0), ("f1", "10", 1), ("f1", "42", 2), ("f1", "9", 3), ("f2", "0", 0), ("f2", "5", 1)
     ]
