@@ -57,13 +57,11 @@ def dictionaries(vocab: DataFrame, names: list[str], most: int = DICTIONARY_BYTE
         kept.append(name)
     table = own.filter(F.col("feature").isin(kept)).select("feature", "value", F.col("id").cast("long").alias("id")).toArrow()
     table = table.sort_by("feature").combine_chunks()
-    features = table.column("feature").to_pylist()
     found, low = {name: (pa.array([], pa.string()), np.zeros(0, np.int64)) for name in kept}, 0
-    while low < len(features):
-        high = low + features.count(features[low])
-        part = table.slice(low, high - low)
-        found[features[low]] = (pa.array(part.column("value").to_pylist(), pa.string()), part.column("id").to_numpy().copy())
-        low = high
+    for name, rows in zip(*pc.value_counts(table.column("feature")).flatten()):
+        part = table.slice(low, rows.as_py()).take(pa.array(np.arange(rows.as_py())))  # a copy without the other features' values
+        found[name.as_py()] = (part.column("value").combine_chunks().cast(pa.string()), part.column("id").to_numpy())
+        low += rows.as_py()
     return found
 
 

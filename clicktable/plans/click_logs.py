@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clicktable.operators import batching, encode, hashed, parse, profile, vocab
 from clicktable.plans import prepare
+from clicktable.plans.deliveries import GrowingDataset
 from clicktable.session import new_work_dir, spread
 from clicktable.sources import files, tfrecord
 from clicktable.sources.tables import read_table
@@ -211,6 +212,15 @@ def prepare_ctr_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return prepared(spark, folder).encoded(spark)
 
 
+def extend_ctr_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid rows, added as a new delivery to the dataset of the train rows."""
+    lines, spec = load(spark, folder)
+    root = new_work_dir(spark, "growing-dataset")
+    dataset = GrowingDataset(spark, root)
+    dataset.begin(prepare.prepare_dataset(lines.filter("split = 'train'"), spec, f"{root}/first"))
+    return dataset.extend(lines.filter("split = 'valid'"), spec, "valid").select("line_id", "label", "sparse", "varlen")
+
+
 def manifest_io(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest as reloaded from the file the preparation job wrote."""
     return prepare.read_manifest(spark, prepared(spark, folder).manifest_path)

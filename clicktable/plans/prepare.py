@@ -103,6 +103,20 @@ def load_manifest(path: str) -> tuple[dict, dict, dict, int, int]:
     return sparse_max, varlen_max, pads, n_train, n_valid
 
 
+def write_examples(lines: DataFrame, spec: FeatureSpec, examples: str, quarantine: str) -> DataFrame:
+    """Parse lines once, write accepted examples and rejected lines to new folders, and return the examples read back."""
+    parsed = parse.with_parse(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected = parsed.filter(F.col("reason").isNotNull())
+        rejected.select("line_id", "file_name", "line_no", "line", "reason").write.parquet(quarantine)
+        accepted = parsed.filter(F.col("reason").isNull()).select("line_id", "split", "label", "tokens")
+        found = parse.examples(accepted, spec)
+        found.write.parquet(examples)
+    finally:
+        parsed.unpersist()
+    return lines.sparkSession.read.schema(found.schema).parquet(examples)
+
+
 def prepare_dataset(
     lines: DataFrame,
     spec: FeatureSpec,
@@ -134,17 +148,8 @@ def prepare_dataset(
     run_root = os.path.join(out_root, f"run-{uuid.uuid4().hex[:12]}")
     ds = PreparedDataset(run_root, shard_dirs, manifest_path)
 
-    # 1. parse once; both outputs come from the persisted parse
-    parsed = parse.with_parse(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parsed.filter(F.col("reason").isNotNull()).select(
-            "line_id", "file_name", "line_no", "line", "reason"
-        ).write.mode(save).parquet(ds.path("quarantine"))
-        accepted = parsed.filter(F.col("reason").isNull()).select("line_id", "split", "label", "tokens")
-        parse.examples(accepted, spec).write.mode(save).parquet(ds.path("examples"))
-    finally:
-        parsed.unpersist()
-    examples = ds.examples(spark)
+    # 1. parse once
+    examples = write_examples(lines, spec, ds.path("examples"), ds.path("quarantine"))
 
     # 2. value counts (the vocabulary's input and the hot-value statistics)
     fit_rows = examples if fit_on is None else examples.filter(F.col("split") == fit_on)
