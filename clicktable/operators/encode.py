@@ -29,6 +29,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -125,13 +126,12 @@ class Layout:
         return self.columns(cells, items, ends)
 
 
-def encode_small(rows: DataFrame, layout: Layout, known: dict, unseen: str, keep: list[str]) -> DataFrame:
+def encode_small(rows: DataFrame, layout: Layout, known: Broadcast, unseen: str, keep: list[str]) -> DataFrame:
     """Columns ``keep`` and the maps of ids, each batch encoded where it lies."""
-    shared = rows.sparkSession.sparkContext.broadcast(known)
 
     def apply(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in keep} | layout.encode(batch, shared.value, unseen))
+            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in keep} | layout.encode(batch, known.value, unseen))
 
     types = dict(rows.dtypes)
     return rows.mapInArrow(apply, ", ".join([f"{c} {types[c]}" for c in keep] + map_fields(layout)))
@@ -230,6 +230,7 @@ def encode_examples(
     hot_values: list[tuple[str, str]] | None = None,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     dictionary_bytes: int = DICTIONARY_BYTES,
+    known: Broadcast | None = None,
 ) -> DataFrame:
     """Encoded rows ``line_id, split, label, sparse, varlen``.
 
@@ -238,7 +239,8 @@ def encode_examples(
     when ``pad`` (never truncated unless ``truncate``).  ``vocab`` holds
     ``feature, value, id`` for every feature to encode, and is read more than
     once.  ``unseen='error'`` fails the job on a value missing from it,
-    ``'zero'`` encodes it as 0.
+    ``'zero'`` encodes it as 0.  ``known``: what :func:`dictionaries` returned for
+    this ``vocab``, sent to all tasks before, for callers that encode many tables.
     """
     if unseen not in ("error", "zero"):
         raise ValueError(f"unseen must be 'error' or 'zero', not {unseen!r}")
@@ -247,8 +249,8 @@ def encode_examples(
     varlen = list(spec.varlen) if VARLEN in kinds else []
     layout = Layout(sparse, varlen, [spec.pad_length[f] for f in varlen], pad, truncate)
     names = sparse + varlen
-    known = dictionaries(vocab, names, dictionary_bytes)
-    large = [name for name in names if name not in known]
+    known = known or examples.sparkSession.sparkContext.broadcast(dictionaries(vocab, names, dictionary_bytes))
+    large = [name for name in names if name not in known.value]
     rows = examples.select("line_id", "split", "label", *names)
     if not large:
         return encode_small(rows, layout, known, unseen, ["line_id", "split", "label"])
