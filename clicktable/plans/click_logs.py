@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktable.operators import batching, encode, hashed, parse, profile, vocab
+from clicktable.operators.numbering import dealt_evenly
 from clicktable.plans import prepare
 from clicktable.plans.deliveries import GrowingDataset
 from clicktable.session import new_work_dir, spread
@@ -102,9 +103,9 @@ def preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
 
 
 def rebalance(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
-    """Raw lines spread round-robin over ``n`` partitions, tagged with their partition."""
+    """Raw lines dealt evenly over ``n`` partitions, tagged with their partition."""
     lines = read_table(spark, folder, "log_lines").select("line_id", "split", "file_name", "line_no", "line")
-    return lines.repartition(n).withColumn("partition", F.spark_partition_id())
+    return dealt_evenly(lines, n).withColumn("partition", F.spark_partition_id())
 
 
 def explode_varlen(spark: SparkSession, folder: str) -> DataFrame:

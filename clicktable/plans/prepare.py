@@ -134,16 +134,15 @@ def prepare_dataset(
     ``fit_on='train'`` fits the vocabularies on train rows only (use with
     ``unseen='zero'``); by default they are fitted on both splits.  ``mode``
     is the save mode of the shard folders: ``'overwrite'`` replaces an earlier
-    run's shards file by file, ``'error'`` refuses them.  Shards that would be
-    left over, because there were more of them, are refused before any work.
+    run's shards, ``'error'`` refuses them before any work.
     """
     spark = lines.sparkSession
     out_root = _to_local(out_root)
     shard_dirs = shard_dirs or {s: os.path.join(out_root, s) for s in ("train", "valid")}
     shards = shards or {s: DEFAULT_SHARDS for s in shard_dirs}
     manifest_path = manifest_path or os.path.join(out_root, "manifest.json")
-    for split, path in shard_dirs.items():
-        tfrecord.check_target(path, shards[split], mode)
+    for path in shard_dirs.values():
+        tfrecord.check_target(path, mode)
     save = "errorifexists"
     run_root = os.path.join(out_root, f"run-{uuid.uuid4().hex[:12]}")
     ds = PreparedDataset(run_root, shard_dirs, manifest_path)

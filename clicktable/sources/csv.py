@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktable.operators.numbering import dealt_evenly
 from clicktable.session import _to_local
+from clicktable.sources.files import write_text
 
 CSV_READ = {
     "header": "false",
@@ -67,12 +69,16 @@ def _exists(path: str) -> bool:
 def sink_csv(df: DataFrame, path: str, parts: int = 4, options: dict | None = None) -> None:
     """Write ``df`` as exactly ``parts`` headerless CSV files; fail if the target exists.
 
-    Rows are spread round-robin, so every part holds rows whenever there are
-    at least ``parts`` rows.  Values keep their blanks, commas and quotes.
+    Rows are dealt out in turn, so every part holds rows whenever there are at
+    least ``parts`` of them; otherwise some files are empty.  Values keep their
+    blanks, commas and quotes.  ``df`` is read twice.
     """
     if _exists(path):
         raise FileExistsError(f"{path} already exists")
-    df.repartition(parts).write.options(**CSV_WRITE).options(**(options or {})).mode("errorifexists").csv(path)
+    dealt_evenly(df, parts).write.options(**CSV_WRITE).options(**(options or {})).mode("errorifexists").csv(path)
+    # Spark writes no file for a partition without rows, but for the first one.
+    for i in range(max(1, df.limit(parts).count()), parts):
+        write_text(f"{path}/part-{i:05d}-empty.csv", "")
 
 
 def read_csv_back(spark: SparkSession, path: str, schema: str, options: dict | None = None) -> DataFrame:

@@ -355,36 +355,37 @@ def read_tfrecords(
     return reader.load()
 
 
-def check_target(path: str, files: int, mode: str) -> None:
-    """Fail, before any work is done, if ``files`` record files can't be written to ``path`` in this mode."""
-    existing = storage.names(path)
-    if existing and mode not in ("overwrite", "append"):
+def check_target(path: str, mode: str) -> None:
+    """Fail, before any work is done, if ``path`` holds files and ``mode`` doesn't allow for them."""
+    if mode not in ("overwrite", "append") and storage.names(path):
         raise FileExistsError(f"{path} already exists")
-    stale = set(existing) - {f"part-{i:05d}{SUFFIX}" for i in range(files)}
-    if stale and mode == "overwrite":
-        raise FileExistsError(f"{path} holds files this write would not replace: {sorted(stale)[:5]}")
 
 
 def write_tfrecords(df: DataFrame, path: str, mode: str = "error", files: int | None = None) -> None:
     """Write one ``Example`` per row; one file per partition, named at commit.
 
-    ``files`` spreads the rows over that many files.  ``mode='error'`` refuses an existing non-empty target; ``'overwrite'``
-    replaces the files of the same names.  An overwrite never deletes other
-    files: if the target holds record files that this write would not
-    replace, it fails instead of leaving a mix of old and new shards.
+    ``files`` spreads the rows over that many files.  ``mode='error'`` refuses an
+    existing non-empty target.  ``'overwrite'`` replaces the files of the same
+    names; if others would be left over, the new files get a folder of their own,
+    which then takes the old one's place.  The old folder stays beside it, as
+    ``<path>.old-...``, because this write didn't make it.
     """
     spark = df.sparkSession
     register(spark)
+    check_target(path, mode)
+    path, tag = path.rstrip("/"), uuid.uuid4().hex[:12]
+    left_over = set(storage.names(path)) - {f"part-{i:05d}{SUFFIX}" for i in range(files or 0)}
+    target = f"{path}.new-{tag}" if left_over and mode == "overwrite" else path
     if files:
         df = df.repartition(files)
-    elif mode == "overwrite":
-        files = df.rdd.getNumPartitions()
-    check_target(path, files or 0, mode)
     # On the target's file system, so that the commit only renames.
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    staging = f"{path}.staging-{tag}"
     storage.make_folder(staging)
-    writer = df.write.format(FORMAT).option("path", path).option("stagingDir", staging)
+    writer = df.write.format(FORMAT).option("path", target).option("stagingDir", staging)
     if mode == "append":
         # appended files carry the run's tag so they never replace earlier ones
-        writer = writer.option("nameTag", staging[-13:])
+        writer = writer.option("nameTag", f"-{tag}")
     writer.mode("overwrite" if mode == "overwrite" else "append").save()
+    if target != path:
+        storage.move(path, f"{path}.old-{tag}")
+        storage.move(target, path)

@@ -26,8 +26,12 @@ def test_records_by_uri_replace_earlier_ones(spark, tmp_path):
     assert sorted(r["x"] for r in back) == [10, 11, 12, 13]
     assert {r["file"] for r in back} <= {f"records/part-0000{i}.tfrecords" for i in range(3)}
     assert os.listdir(tmp_path) == ["records"]
-    with pytest.raises(FileExistsError, match="would not replace"):
-        tfrecord.write_tfrecords(spark.range(3), uri, mode="overwrite", files=2)
+    # With fewer files, the new folder takes the old one's place, and the old one is kept.
+    tfrecord.write_tfrecords(spark.createDataFrame([(1,)], "x long"), uri, mode="overwrite", files=2)
+    assert sorted(os.listdir(tmp_path / "records")) == ["part-00000.tfrecords", "part-00001.tfrecords"]
+    assert [r["x"] for r in tfrecord.read_tfrecords(spark, uri, "x long").collect()] == [1]
+    old = [name for name in os.listdir(tmp_path) if name != "records"]
+    assert len(old) == 1 and len(os.listdir(tmp_path / old[0])) == 3
 
 
 def test_manifest_by_uri(spark, tmp_path):

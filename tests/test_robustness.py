@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from clicktable.operators import requests
 from clicktable.operators.metrics import auc_thresholds
+from clicktable.operators.numbering import dealt_evenly
 from clicktable.operators.parse import with_parse
 from clicktable.plans import points, prepare
 from clicktable.sources import tfrecord
-from clicktable.sources.csv import scan_csv
+from clicktable.sources.csv import read_csv_back, scan_csv, sink_csv
 
 
 def test_lines_of_many_tokens(spark):
@@ -49,6 +50,25 @@ def test_csv_lines(spark, tmp_path):
     assert found == [("1", 'a "b", c', " x "), ("   ", None, None), ("007", None, None), ("x\ry", None, "3")]
 
 
+@pytest.mark.parametrize("rows", [0, 1, 3, 4, 50])
+def test_csv_parts_are_as_many_as_asked_for(spark, tmp_path, rows):
+    table = spark.createDataFrame([(i, f" {i},\"é") for i in range(rows)], "a long, b string").repartition(7)
+    sink_csv(table, str(tmp_path / "out"), 4)
+    assert len(list((tmp_path / "out").glob("part-*"))) == 4
+    assert sorted(map(tuple, read_csv_back(spark, str(tmp_path / "out"), "a long, b string").collect())) == [(i, f" {i},\"é") for i in range(rows)]
+    with pytest.raises(FileExistsError):
+        sink_csv(table, str(tmp_path / "out"), 4)
+
+
+@pytest.mark.parametrize("rows", [3, 20, 21, 1000])
+def test_rows_are_dealt_evenly(spark, tmp_path, rows):
+    spark.range(rows).repartition(20).write.parquet(str(tmp_path / "t"))
+    dealt = dealt_evenly(spark.read.parquet(str(tmp_path / "t")), 20).withColumn("part", F.spark_partition_id())
+    assert sorted(r.id for r in dealt.collect()) == list(range(rows))
+    sizes = [r["count"] for r in dealt.groupBy("part").count().collect()]
+    assert len(sizes) == min(rows, 20) and max(sizes) - min(sizes) <= 1
+
+
 def test_corrupt_length_names_the_file(spark, tmp_path):
     (tmp_path / "long.tfrecords").write_bytes(struct.pack("<QI", 1 << 60, 0) + b"x" * 20)
     with pytest.raises(Exception, match="long.tfrecords: record 0 has a corrupt length"):
@@ -66,8 +86,9 @@ def test_preparing_twice_replaces_shards(spark, tmp_path):
         assert all(len(list(path.iterdir())) == 3 for path in out.values())
         files = tfrecord.read_tfrecords(spark, str(out["train"]), "f1 long", file_column="file").select("file").distinct().collect()
         assert {r.file for r in files} <= {f"train/part-0000{i}.tfrecords" for i in range(3)}
-    with pytest.raises(FileExistsError, match="would not replace"):
-        run(2)
+    run(2)
+    assert all(sorted(p.name for p in path.iterdir()) == ["part-00000.tfrecords", "part-00001.tfrecords"] for path in out.values())
+    assert tfrecord.read_tfrecords(spark, str(out["train"]), "f1 long").count() == 2
 
 
 def test_auc_of_billions_of_rows(spark):
