@@ -65,6 +65,11 @@ def epoch_steps(counts: DataFrame, batch: int = 2048, workers: int = 5) -> DataF
     return counts.select("split", "n", steps.cast("bigint").alias("steps"))
 
 
+def steps_per_epoch(rows: int, batch: int = 2048, workers: int = 5) -> int:
+    """:func:`epoch_steps` for a known number of rows, such as a manifest's."""
+    return max(rows // batch + 1, workers) // workers
+
+
 def assign_batches(records: DataFrame, batch: int = 2048) -> DataFrame:
     """Add ``batch = pos div batch``: consecutive records of one file, never spanning files."""
     return records.withColumn("batch", F.floor(F.col("pos") / batch).cast("bigint"))

@@ -277,7 +277,7 @@ def sink_tfrecord(spark: SparkSession, folder: str) -> DataFrame:
     return back.select("line_id", "split", "label", sp, vl)
 
 
-def _read_split_shards(spark: SparkSession, folder: str, names: list[str], with_position: bool = False) -> DataFrame:
+def _read_split_shards(spark: SparkSession, folder: str, names: list[str], with_position: bool = False, extra: str = "") -> DataFrame:
     ds = prepared(spark, folder)
     _, spec = load(spark, folder)
     parts = []
@@ -285,7 +285,7 @@ def _read_split_shards(spark: SparkSession, folder: str, names: list[str], with_
         df = tfrecord.read_tfrecords(
             spark,
             path,
-            record_schema(spec, names),
+            record_schema(spec, names, extra),
             file_column="file" if with_position else None,
             pos_column="pos" if with_position else None,
         )
@@ -367,24 +367,21 @@ def densify_batch(spark: SparkSession, folder: str, batch: int = BATCH) -> DataF
     return batching.densify_batch(batched.select("file", "pos", "batch", *varlen), varlen)
 
 
-def decode_training_input(
-    spark: SparkSession,
-    folder: str,
-    batch: int = BATCH,
-    cycle: int = CYCLE,
-    block: int = BLOCK,
-    workers: int = WORKERS,
+def training_records(
+    spark: SparkSession, folder: str, batch: int = BATCH, cycle: int = CYCLE, block: int = BLOCK, workers: int = WORKERS, extra: str = ""
 ) -> DataFrame:
-    """Records with the worker and step that read them, lists densified per batch."""
+    """Records of both splits with the ``batch`` they are in, and the worker and step that read it."""
     _, spec = load(spark, folder)
-    names = spec.trained()
-    varlen = spec.trained(VARLEN)
-    records = batching.assign_batches(_read_split_shards(spark, folder, names, with_position=True), batch)
+    records = batching.assign_batches(_read_split_shards(spark, folder, spec.trained(), with_position=True, extra=extra), batch)
     order = batching.assign_shards(
         batching.interleave_files(records.select("split", "file", "batch").distinct(), cycle, block, "split"),
         workers,
     )
-    dense = batching.densify_batch(records, varlen)
-    joined = dense.join(order.select("file", "batch", "worker", "step"), ["file", "batch"])
-    sp, vl = gather_maps(joined, spec, names)
-    return joined.select("worker", "step", "file", "pos", "label", sp, vl)
+    return records.join(order.select("file", "batch", "worker", "step"), ["file", "batch"])
+
+
+def decode_training_input(spark: SparkSession, folder: str, **settings) -> DataFrame:
+    """Records with the worker and step that read them, lists densified per batch."""
+    _, spec = load(spark, folder)
+    dense = batching.densify_batch(training_records(spark, folder, **settings), spec.trained(VARLEN))
+    return dense.select("worker", "step", "file", "pos", "label", *gather_maps(dense, spec, spec.trained()))

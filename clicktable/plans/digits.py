@@ -68,7 +68,7 @@ def train_digits(
     start = _last_checkpoint(ckpt) + 1
     weights = None
     if start > 0:
-        model, params = models.load_model(os.path.join(ckpt, f"epoch-{start - 1}"), "mlp")
+        model, params = models.load_model(os.path.join(ckpt, f"epoch-{start - 1}"))
         weights = model.weights
         rows = [tuple(r) for r in params["history"]]
     for epoch in range(start, epochs):

@@ -64,7 +64,7 @@ def model_io(spark: SparkSession, folder: str, version: int = 1) -> DataFrame:
     params = {"layers": [2, 3, 2], "optimizer": "adam", "lr": 0.03, "epochs": 100, "seed": SEED}
     model = fit_points(df.filter(F.col("split") == "train"))
     saved = models.save_model(model, new_work_dir(spark, "models"), version, params)
-    reloaded, _ = models.load_model(saved, "mlp")
+    reloaded, _ = models.load_model(saved)
     before = models.positive_probability(model.transform(df)).select("point_id", "score")
     after = models.positive_probability(reloaded.transform(df), "reloaded_score").select("point_id", "reloaded_score")
     return before.join(after, "point_id")
@@ -136,7 +136,7 @@ def served_model(spark: SparkSession, folder: str):
     df = split_points(spark, folder)
     model = fit_points(df.filter(F.col("split") == "train"))
     saved = models.save_model(model, new_work_dir(spark, "served"), 1, {"layers": [2, 3, 2], "seed": SEED})
-    loaded, _ = models.load_model(saved, "mlp")
+    loaded, _ = models.load_model(saved)
     return loaded, saved
 
 
