@@ -89,8 +89,9 @@ class Layout:
 
     def ends(self, sizes: np.ndarray) -> np.ndarray:
         """Where each list starts among all, with the end added, for the sizes (lines x lists) of the raw lists."""
-        sizes = np.maximum(sizes, self.pads) if self.pad else sizes
-        sizes = np.minimum(sizes, self.pads) if self.truncate else sizes
+        pads = np.array(self.pads, np.int64)
+        sizes = np.maximum(sizes, pads) if self.pad else sizes
+        sizes = np.minimum(sizes, pads) if self.truncate else sizes
         return np.append(0, np.cumsum(sizes.ravel()))
 
     def put(self, items: np.ndarray, ends: np.ndarray, cell: np.ndarray, pos: np.ndarray, ids: np.ndarray) -> None:

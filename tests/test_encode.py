@@ -46,6 +46,16 @@ def test_lengths(spark, room):
     assert [r[4] for r in plain] == [(2, 0, 1, 1), (0,), (1,), (1,), (1,), (2, 2)]
 
 
+@pytest.mark.parametrize("room", ROOM)
+def test_one_kind_alone(spark, room):
+    examples, vocab = tables(spark)
+    for kind, value in (("sparse", lambda r: (r["f1"], r["f2"])), ("varlen", lambda r: tuple(r["f51"]))):
+        encoded = encode.encode_examples(examples, SPEC, vocab, (kind,), dictionary_bytes=room)
+        assert encoded.columns == ["line_id", "split", "label", kind]
+        want = [(r[0], r[1], (r[2:4] if kind == "sparse" else r[4])) for r in PADDED]
+        assert sorted((r["line_id"], r["label"], value(r[kind])) for r in encoded.collect()) == sorted(want)
+
+
 @pytest.mark.parametrize("room", ROOM)
 def test_unseen_values(spark, room):
     examples, vocab = tables(spark, [(1, "valid", 1, "43", "5", ["8", "7"])])
