@@ -17,6 +17,7 @@ import json
 import os
 import re
 from collections import defaultdict
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,15 @@ from clicktable.sources.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space that doesn't directly lead a word; elsewhere tokens never cross a space's left edge.
 LOOSE_SPACE = re.compile(r" (?=\s|$)")
+#: White space that is too long for the fast encoder, which goes one level deeper for each character; only long texts can hold it.
+LONG_SPACE = 50_000
 MOST_CACHED = 200_000
+#: Longer words are encoded each time, so that the cache stays small.
+LONGEST_CACHED = 64
 #: Queues send multiples of so many tokens, so that documents of rare sources aren't cut into single words.
 UNIT = 16
 
-_encoders: dict[int, "Encoder"] = {}
+_encoders: dict[bytes, "Encoder"] = {}
 
 
 class Encoder(dict):
@@ -54,11 +59,13 @@ class Encoder(dict):
         return np.array(self.plain.encode_ordinary(text), np.uint16).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        self[word] = found = self.ids(" " + word)
+        found = self.ids(" " + word)
+        if len(word) <= LONGEST_CACHED:
+            self[word] = found
         return found
 
     def encode(self, text: str) -> bytes:
-        if any(s in text for s in self.special):
+        if any(s in text for s in self.special) or len(text) >= LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
             if self.full is None:
                 from tokenizers import Tokenizer
 
@@ -74,9 +81,10 @@ def tokenize(tokenizer: str, ranks: bytes, end: int):
     """Token ids of each text with ``end`` behind them, and how many tokens of its source precede it in this task."""
 
     def apply(batches):
-        if not _encoders:
-            _encoders[0] = Encoder(tokenizer, ranks)
-        encoder, sent, part = _encoders[0], defaultdict(int), TaskContext.get().partitionId()
+        files = blake2b(tokenizer.encode() + ranks).digest()
+        if files not in _encoders:
+            _encoders[files] = Encoder(tokenizer, ranks)
+        encoder, sent, part = _encoders[files], defaultdict(int), TaskContext.get().partitionId()
         last = np.array([end], np.uint16).tobytes()
         for batch in slices(batches, "_text"):
             if len(encoder) > MOST_CACHED:

@@ -70,6 +70,15 @@ def test_packed_ids_are_the_texts(spark):
         assert bin(int(ends.iloc[-1])).count("1") == 1 and ends.iloc[-1] <= 2048
 
 
+def test_long_white_space_is_packed_whole(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000 + "c d", "x" * 100_000 + " y"]
+    found = pack(spark.createDataFrame([(i, t, "s", 0) for i, t in enumerate(texts)], DOCS)).groupBy("doc_id").agg({"length": "sum"})
+    assert dict(map(tuple, found.collect())) == {i: len(tokenizer.encode(t, add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
+
+
 def test_each_round_holds_its_proportions(spark):
     own = spark.createDataFrame([(i, "word " * 20, "big" if i % 4 else "small") for i in range(4000)], "doc_id long, text string, source string")
     found = pack(own, sequences=2).join(own.select("doc_id", "source"), "doc_id").toPandas()
