@@ -1,249 +1,307 @@
 """Log probability of texts under a hashed maximum-entropy model.
 
-The next word's class depends on the classes of the three words before it,
-through n-gram and skip features hashed into a weight table (class-factored
-softmax); the word within its class is as likely as in the training text.
-Frequent words are classes of their own.  All other words are classed by their
-last letters, joined to the frequent word that they most often follow, which
-tells languages and styles apart.
-
-Everything is learned from all training text.  The softmax needs only how often
-each class followed each context; these counts have a fixed number of cells, and
-every gradient step is computed over them in parallel.  Word counts are unbounded
-and stay a table: frequent words are looked up in place, the others by a join.
+Words are the leaves of a tree of classes: a softmax between two classes at each
+node leads to the word (class-factored softmax), so probabilities sum to 1 over
+all words whatever the weights are.  Without weights a node follows the counts;
+weights of features of the words before move it: the preceding word, the pair of
+preceding words, the one before the last alone (a skip), and the last frequent
+word, which tells languages apart.  Words too rare for a leaf of their own share
+one with others, and are told apart there by their counts.
+
+The weight table grows with the text.  It is kept in parts, each with the tokens
+that follow its share of the words, so a part is trained by gradient updates and
+then scores its tokens in one task, and no weights pass through the driver.  What
+follows very common words is spread over several parts.
 """
 
 from __future__ import annotations
 
+from heapq import heapify, heappop, heappush
+from math import ceil
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktable.llm.words import map_batches, slices, summed, word_numbers
+from clicktable.llm.words import map_batches, mix, slices, summed, word_numbers
 from clicktable.session import staged
 from clicktable.sources.tables import read_table
 
-#: Class 0 is the end of a text, and what stands before its beginning.
-TOP = 32
-CLASSES = 2 * TOP
-TAILS = 4096
-BUCKETS = 8192
-#: Every task holds the counts of words that make up at least one in so many tokens; there can't be more of them.
+#: Words that make up at least one in so many tokens have their own leaf; there can't be more of them.
 FREQUENT = 1 << 20
+#: Rarer words share leaves, about so many to one, in at most ``FREQUENT`` leaves.
+SHARING = 16
+#: The end of a text, and what stands before its beginning.
 END = 0
-#: Which of the three preceding classes each feature sees: none, n-grams, skips.
-FEATURES = [(0, 0, 0), (1, 0, 0), (1, 1, 0), (0, 1, 0), (0, 0, 1), (1, 0, 1), (0, 1, 1)]
+#: The most frequent words, one of which is the last frequent word of a token.
+TOP = 64
+#: Tokens to a part of the model, about, and weights in it.
+PART = 2_000_000
+SLOTS = 1 << 23
+#: Different tokens to a gradient update, and updates to a part, at least.
+BATCH = 8192
+UPDATES = 100
+#: A token: its leaf, its text, the two words before it, and the last frequent one (plus 128 if it isn't learned from).
+TOKEN = {"leaf": np.uint32, "row": np.uint32, "last": np.uint32, "before": np.uint32, "top": np.uint8}
 
 
 def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of each text's words followed by ``END``, and where texts start; the low 12 bits tell a word's last letters."""
-    numbers, tails, at = word_numbers(texts)
+    """Numbers of each text's words followed by ``END``, and where texts start."""
+    numbers, _, at = word_numbers(texts)
     found = np.zeros(len(numbers) + len(at) - 1, np.uint64)
-    place = np.arange(len(numbers)) + np.repeat(np.arange(len(at) - 1), np.diff(at))
-    found[place] = numbers & ~np.uint64(TAILS - 1) | tails
+    found[np.arange(len(numbers)) + np.repeat(np.arange(len(at) - 1), np.diff(at))] = numbers
     return found, at + np.arange(len(at))
 
 
-#: Bytes that are worked on at once; codes take two bytes a token and many more while they are scored.
-AT_ONCE = {"_text": 4 << 20, "_codes": 1 << 19}
-
-
-def counts_of(column: str, numbers):
-    """Arrow function that counts the numbers that ``numbers(batch)`` yields, as rows (key, n)."""
+def count_words(df: DataFrame) -> DataFrame:
+    """How often each word number occurs: key, n."""
 
     def apply(batches):
-        for keys, n in summed(numbers(b) for b in slices(batches, column, AT_ONCE[column])):
+        for keys, n in summed(word_ids(b.column("_text"))[0] for b in slices(batches, "_text")):
             yield pa.RecordBatch.from_pydict({"key": pa.array(keys.view(np.int64)), "n": pa.array(n)})
 
-    return apply
-
-
-def count(df: DataFrame, column: str, numbers) -> DataFrame:
-    return map_batches(df, counts_of(column, numbers), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def encode(frequent: np.ndarray, log_counts: np.ndarray, top: np.ndarray):
-    """Each text's codes (top word, or TOP plus last letters), and the sum over its frequent words; the others are listed."""
+    return map_batches(df, apply, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+class Tree(NamedTuple):
+    """For each leaf and node: the node above (-1: none), the side it lies on there, the log odds of its first side, and its depth."""
+
+    above: np.ndarray
+    side: np.ndarray
+    odds: np.ndarray
+    depth: np.ndarray
+
+
+def class_tree(sizes: np.ndarray) -> Tree:
+    """The tree of the shortest paths to leaves of these sizes (Huffman's)."""
+    count = 2 * len(sizes) - 1
+    above, side, odds, depth = np.full(count, -1, np.int32), np.ones(count, np.float32), np.zeros(count, np.float32), np.zeros(count, np.int16)
+    open_ = list(zip(sizes.tolist(), range(len(sizes))))
+    heapify(open_)
+    for node in range(len(sizes), count):
+        (a, one), (b, two) = heappop(open_), heappop(open_)
+        above[one] = above[two] = node
+        side[two], odds[node] = -1, np.log(a / b)
+        heappush(open_, (a + b, node))
+    for i in range(count - 2, -1, -1):
+        depth[i] = depth[above[i]] + 1
+    return Tree(above, side, odds, depth)
+
+
+class Part:
+    """Weights of one part of the model."""
+
+    def __init__(self, tree: Tree):
+        self.tree = tree
+        self.weights, self.squares = np.zeros(SLOTS, np.float32), np.zeros(SLOTS, np.float32)
+
+    def follow(self, tokens: dict[str, np.ndarray], often: np.ndarray | None = None, pace: float = 0.15) -> np.ndarray:
+        """Log probability of each token's leaf; if told how ``often`` each token occurs, weights learn from them on the way."""
+        order = np.argsort(-self.tree.depth[tokens["leaf"]], kind="stable")
+        leaf, last, before, top = (tokens[c][order].astype(np.uint64) for c in ("leaf", "last", "before", "top"))
+        at, found, depth = leaf.astype(np.int64), np.zeros(len(order)), self.tree.depth[leaf.astype(np.int64)]
+        kinds = [last << np.uint64(2) | np.uint64(1), before << np.uint64(2) | np.uint64(2), last << np.uint64(32) | before, top << np.uint64(2) | np.uint64(3)]
+        features = np.stack([mix(x) for x in kinds])
+        for level in range(int(depth.max(initial=0))):
+            n = int(np.searchsorted(-depth, -level))  # tokens that lie deeper than this
+            node, side = self.tree.above[at[:n]].astype(np.int64), self.tree.side[at[:n]]
+            slots = ((features[:, :n] ^ node.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - SLOTS.bit_length())).astype(np.int64)
+            z = side * (self.tree.odds[node] + self.weights[slots].sum(axis=0))
+            found[:n] -= np.logaddexp(0, -z)
+            if often is not None:
+                self.update(slots.ravel(), np.tile(often[order[:n]] * side / (1 + np.exp(np.minimum(z, 60))), len(slots)), pace)
+            at[:n] = node
+        back = np.empty_like(found)
+        back[order] = found
+        return back
+
+    def update(self, slots: np.ndarray, slopes: np.ndarray, pace: float) -> None:
+        """One step along the slopes added up by weight, shorter for weights that have moved much."""
+        order = np.argsort(slots)
+        slots = slots[order]
+        first = np.flatnonzero(np.diff(slots, prepend=-1))
+        own, total = slots[first], np.add.reduceat(slopes[order], first)
+        self.squares[own] += total**2
+        self.weights[own] += pace * total / np.sqrt(self.squares[own] + 1e-6)
+
+    def train(self, tokens: dict[str, np.ndarray]) -> None:
+        """Learn from all tokens; equal ones after equal words count together."""
+        key = mix(mix(tokens["last"].astype(np.uint64) << np.uint64(32) | tokens["before"]) ^ (tokens["leaf"].astype(np.uint64) << np.uint64(8) | tokens["top"]))
+        _, first, often = np.unique(key, return_index=True, return_counts=True)
+        steps = ceil(len(first) / BATCH)
+        for i in range(ceil(UPDATES / steps) if steps else 0):
+            order = np.random.default_rng(i).permutation(len(first))
+            for low in range(0, len(order), BATCH):
+                some = order[low : low + BATCH]
+                self.follow({c: x[first[some]] for c, x in tokens.items()}, often[some])
+
+
+class Vocabulary(NamedTuple):
+    """Numbers and counts of the words with own leaves, sorted by number; each one's place among the ``TOP``; sizes of shared leaves."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    top: np.ndarray
+    shared: np.ndarray
+
+    @classmethod
+    def of(cls, words: DataFrame, tokens: int) -> Vocabulary:
+        own = F.col("n") * FREQUENT >= tokens
+        frequent = words.filter(own).toPandas()  # at most FREQUENT rows
+        keys, counts = frequent["key"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64)
+        if END not in keys:
+            keys, counts = np.append(keys, np.uint64(END)), np.append(counts, 0)
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        top = np.zeros(len(keys), np.uint8)
+        first = np.lexsort((keys, -counts))
+        first = first[keys[first] != END][:TOP]
+        top[first] = np.arange(1, len(first) + 1)
+        rare = words.filter(~own)
+        leaves = 1
+        while leaves < min(FREQUENT, rare.count() / SHARING):
+            leaves *= 2
+        sizes = rare.groupBy(F.col("key").bitwiseAND(leaves - 1).alias("leaf")).agg(F.sum(F.col("n") + 1).alias("n")).toPandas()
+        shared = np.ones(leaves)  # for words never seen
+        shared[sizes["leaf"].to_numpy(np.int64)] += sizes["n"].to_numpy(float)
+        return cls(keys, counts, top, shared)
+
+    def tree(self) -> Tree:
+        return class_tree(np.concatenate([self.counts + 1.0, self.shared]))
+
+
+def before(words: np.ndarray, left: np.ndarray, back: int) -> np.ndarray:
+    """The word so many places before each one, ``END`` before a text begins."""
+    found = np.zeros_like(words)
+    found[back:] = words[:-back]
+    return np.where(left >= back, found, np.uint64(END))
+
+
+def deal_tokens(vocabulary: Vocabulary, parts: int, tokens: int):
+    """A row for each text with what its words' counts tell, and its tokens dealt to the model's parts by the word before them."""
+    keys, counts, top, shared = vocabulary
+    log_counts, log_shared = np.log10(counts + 1.0), np.log10(shared)
+    wide = 1 + (2 * parts * counts // max(tokens, 1)).astype(np.uint64)
 
     def apply(batches):
-        part, row = TaskContext.get().partitionId() << 40, 0
+        row = TaskContext.get().partitionId() << 40
         for batch in slices(batches, "_text"):
+            if not batch.num_rows:
+                continue
             words, at = word_ids(batch.column("_text"))
-            place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-            known = frequent[place] == words
-            codes = np.where(known & (top[place] >= 0), top[place], TOP + (words & np.uint64(TAILS - 1)).astype(np.int64)).astype(np.uint16)
-            sums = np.add.reduceat(np.where(known, log_counts[place], 0.0), at[:-1]) if len(at) > 1 else np.zeros(0)
-            counted = known & (log_counts[place] > 0)
+            text = np.repeat(np.arange(batch.num_rows), np.diff(at))
+            left = np.arange(len(words)) - at[text]
+            place = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
+            known = keys[place] == words
+            leaf = (words & np.uint64(len(shared) - 1)).astype(np.int64)
+            add = lambda values: np.add.reduceat(values, at[:-1])
             rare = np.concatenate([[0], np.cumsum(~known)])
             yield pa.RecordBatch.from_pydict({
+                "_part": pa.array((row + np.arange(batch.num_rows)) % parts, pa.int32()),
+                "_row": pa.array(row + np.arange(batch.num_rows)),
                 "_id": batch.column("_id"),
                 "held_out": batch.column("held_out"),
-                "_row": pa.array(part + row + np.arange(batch.num_rows)),
                 "n_tokens": pa.array(np.diff(at)),
-                "_known": pa.array(np.diff(np.concatenate([[0], np.cumsum(counted)])[at])),
-                "_sum": pa.array(sums),
-                "_codes": pa.array([codes[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary()),
+                "_known": pa.array(add((known & (counts[place] > 0)).astype(np.int64))),
+                "_sum": pa.array(add(np.where(known, log_counts[place], 0.0))),
+                "_score": pa.array(-add(np.where(known, 0.0, log_shared[leaf]))),
                 "_rare": pa.ListArray.from_arrays(pa.array(rare[at], pa.int32()), pa.array(words[~known].view(np.int64))),
+                "_tokens": pa.nulls(batch.num_rows, pa.binary()),
+            })
+            last, frequent = before(words, left, 1), np.where(known, top[place], 0)
+            latest = np.maximum.accumulate(np.where((frequent > 0) | (words == END), np.arange(len(words)), 0))
+            held_out = batch.column("held_out").to_numpy(zero_copy_only=False)[text]
+            columns = {
+                "leaf": np.where(known, place, len(keys) + leaf),
+                "row": text,
+                "last": last >> np.uint64(32),
+                "before": before(words, left, 2) >> np.uint64(32),
+                "top": np.concatenate([[0], frequent[latest][:-1]]) + 128 * held_out,
+            }
+            # What follows a very common word is spread by text and by place in it.
+            follows = np.where(left > 0, np.concatenate([[0], place[:-1]]), np.searchsorted(keys, np.uint64(END)))
+            spread = np.where(keys[follows] == last, wide[follows], np.uint64(1))
+            part = ((mix(last) >> np.uint64(8)) + mix((row + text + (left >> 12 << 20)).astype(np.uint64)) % spread) % np.uint64(parts)
+            order = np.lexsort((last, part))
+            ends = np.searchsorted(part[order], np.arange(parts + 1).astype(np.uint64))
+            columns = {c: columns[c][order].astype(kind) for c, kind in TOKEN.items()}
+            full = np.flatnonzero(np.diff(ends))
+            blocks = [b"".join(x[ends[p] : ends[p + 1]].tobytes() for x in columns.values()) for p in full]
+            none = {f.name: pa.nulls(len(full), f.type) for f in batch.schema if f.name != "_text"}
+            yield pa.RecordBatch.from_pydict({
+                "_part": pa.array(full, pa.int32()), "_row": pa.array(np.full(len(full), row)), **{c: none[c] for c in ("_id", "held_out")},
+                **{c: pa.nulls(len(full), kind) for c, kind in (("n_tokens", pa.int64()), ("_known", pa.int64()), ("_sum", pa.float64()), ("_score", pa.float64()), ("_rare", pa.list_(pa.int64())))},
+                "_tokens": pa.array(blocks, pa.binary()),
             })
             row += batch.num_rows
 
     return apply
 
 
-def contexts(codes: pa.Array, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The class of each token, the number of its context of three classes, and where texts start."""
-    at = np.cumsum([0, *[len(c) // 2 for c in codes.to_pylist()]])
-    own = classes[np.frombuffer(b"".join(codes.to_pylist()), np.uint16)].astype(np.int64)
-    # A text's last class is the end, and so are all classes before a text begins.
-    context, left = np.zeros(len(own), np.int64), np.arange(len(own)) - np.repeat(at[:-1], np.diff(at))
-    for back in (1, 2, 3):
-        before = np.zeros(len(own), np.int64)
-        before[back:] = own[:-back] if len(own) > back else own[:0]
-        context = context * CLASSES + np.where(left >= back, before, 0)
-    return own, context, at
-
-
-def feature_rows() -> np.ndarray:
-    """The rows of the weight table that each context's features hash to."""
-    context = np.arange(CLASSES**3)
-    classes = [context // CLASSES**2, context // CLASSES % CLASSES, context % CLASSES]
-    rows = []
-    for i, seen in enumerate(FEATURES):
-        key = np.full(len(context), i + 1, np.uint64)
-        for use, c in zip(seen, classes):
-            key = key * np.uint64(CLASSES + 1) + np.uint64(use) * (c.astype(np.uint64) + np.uint64(1))
-        rows.append((key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(BUCKETS))
-    return np.stack(rows, axis=1).astype(np.int32)
-
-
-def logits(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return sum(weights[rows[:, i]] for i in range(rows.shape[1]))
-
-
-def gradient(weights: np.ndarray, cells: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Expected less observed class counts for each feature, over context counts (cell: context and class)."""
-    seen, at = np.unique(cells // CLASSES, return_inverse=True)
-    observed = np.bincount(at * CLASSES + cells % CLASSES, n, len(seen) * CLASSES).reshape(-1, CLASSES)
-    rows, found = feature_rows()[seen], np.zeros(BUCKETS * CLASSES)
-    z = logits(weights, rows)
-    p = np.exp(z - z.max(axis=1, keepdims=True))
-    off = p * (observed.sum(axis=1) / p.sum(axis=1))[:, None] - observed
-    for i in range(rows.shape[1]):
-        found += np.bincount((rows[:, i : i + 1] * CLASSES + np.arange(CLASSES)).ravel(), off.ravel(), BUCKETS * CLASSES)
-    return found.reshape(BUCKETS, CLASSES)
-
-
-def train_softmax(cells: DataFrame, steps: int, tasks: int = 3) -> np.ndarray:
-    """Weights by gradient steps over all context counts, each step's gradient computed in ``tasks`` parts."""
-    counts = staged(cells.repartition(tasks, (F.col("key") / CLASSES).cast("long")), "context-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 1
-    weights = np.zeros((BUCKETS, CLASSES), np.float32)
-    first, second = np.zeros_like(weights), np.zeros_like(weights)
-
-    def apply(batches):
-        parts = list(batches)  # at most CLASSES^4 / tasks cells
-        if parts:
-            table = pa.Table.from_batches(parts)
-            found = gradient(weights, table.column("key").to_numpy(), table.column("n").to_numpy())
-            yield pa.RecordBatch.from_pydict({"slope": pa.array([found.astype(np.float32).tobytes()], pa.binary())})
-
-    for t in range(1, steps + 1):
-        parts = map_batches(counts, apply, "slope binary").toArrow().column("slope").to_pylist()
-        slope = sum((np.frombuffer(p, np.float32) for p in parts), np.zeros(BUCKETS * CLASSES, np.float32)).reshape(weights.shape) / total
-        first, second = 0.8 * first + 0.2 * slope, 0.98 * second + 0.02 * slope**2
-        pace = 0.4 * (1 - t / (steps + 1))
-        weights = (weights - pace * (first / (1 - 0.8**t)) / (np.sqrt(second / (1 - 0.98**t)) + 1e-7)).astype(np.float32)
-    return weights
-
-
-def classify_tails(codes: DataFrame) -> np.ndarray:
-    """The class of each code: a word's last letters go with the top word that most exceeds its usual share before them."""
-
-    def neighbours(batch):
-        texts = batch.column("_codes").to_pylist()
-        words = np.frombuffer(b"".join(texts), np.uint16).astype(np.int64)
-        pairs = [(words[back:], words[:-back]) for back in (1, 2, 3)]
-        return np.concatenate([(a * TOP + b)[(a >= TOP) & (b < TOP) & (b > 0)] for a, b in pairs]).view(np.uint64)
-
-    seen = np.ones((TOP + TAILS, TOP)) * 0.5
-    for row in count(codes, "_codes", neighbours).collect():  # at most TAILS * TOP rows
-        seen[row["key"] // TOP, row["key"] % TOP] += row["n"]
-    share = seen / seen.sum(axis=0) / seen.sum(axis=1, keepdims=True)
-    share[:, 0] = 0
-    return np.concatenate([np.arange(TOP), TOP + share[TOP:].argmax(axis=1)])
-
-
-def score_texts(weights: np.ndarray, classes: np.ndarray, log_sizes: np.ndarray):
-    """Log10 probability of each text's classes, less the log10 size of each word's class."""
-    rows = feature_rows()
-    norms = np.concatenate([np.log(np.exp(logits(weights, part)).sum(axis=1)) for part in np.array_split(rows, CLASSES)])
-
-    def apply(batches):
-        own_rows = feature_rows()
-        for batch in slices(batches, "_codes", AT_ONCE["_codes"]):
-            own, context, at = contexts(batch.column("_codes"), classes)
-            seen = own_rows[context]
-            value = (sum(weights[seen[:, i], own] for i in range(seen.shape[1])) - norms[context]) / np.log(10) - log_sizes[own]
-            kept = {n: batch.column(n) for n in batch.schema.names if n != "_codes"}
-            yield pa.RecordBatch.from_pydict(kept | {"_classes": pa.array(np.add.reduceat(value, at[:-1]) if len(at) > 1 else value)})
+def unpack(blocks: list[bytes]) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The tokens of all blocks, and how many each block holds."""
+    width = sum(np.dtype(kind).itemsize for kind in TOKEN.values())
+    sizes, found, skip = np.array([len(b) // width for b in blocks], np.int64), {}, 0
+    for c, kind in TOKEN.items():
+        found[c] = np.concatenate([np.zeros(0, kind), *(np.frombuffer(b, kind, n, skip * n) for b, n in zip(blocks, sizes))])
+        skip += np.dtype(kind).itemsize
+    return found, sizes
+
+
+def train_and_score(tree: Tree):
+    """Arrow function over one part: its texts' rows as they are, and a row with the log10 probability of each text's tokens in it."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        texts = group.filter(group.column("_tokens").is_null()).drop_columns(["_part", "_tokens"])
+        dealt = group.filter(group.column("_tokens").is_valid()).sort_by("_row")
+        tokens, sizes = unpack(dealt.column("_tokens").to_pylist())
+        rows = np.repeat(dealt.column("_row").to_numpy(), sizes) + tokens.pop("row")
+        held_out = tokens["top"] >= 128
+        tokens["top"] &= 127
+        model = Part(tree)
+        model.train({c: x[~held_out] for c, x in tokens.items()})
+        logs = [model.follow({c: x[low : low + BATCH] for c, x in tokens.items()}) for low in range(0, len(rows), BATCH)]
+        rows, at = np.unique(rows, return_inverse=True)
+        sums = np.bincount(at, np.concatenate([np.zeros(0), *logs]), len(rows)) / np.log(10)
+        scored = {f.name: pa.nulls(len(rows), f.type) for f in texts.schema} | {"_row": pa.array(rows, pa.int64()), "_score": pa.array(sums)}
+        return pa.concat_tables([texts, pa.table(scored, schema=texts.schema)])
 
     return apply
 
 
-def model_scores(docs: DataFrame, held_out: Column, steps: int = 30, id: str = "doc_id", text: str = "text") -> DataFrame:
+def model_scores(docs: DataFrame, held_out: Column, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Learn from the texts that aren't ``held_out`` and score all: id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
     ``base_score`` is the text's log10 probability by single words, ``score``
     that by the model; both give words never seen one more count.  A text's
     tokens are its words and its end, so null and empty texts have one.
+    Rows that repeat an id, or have none, are scored each by itself.
     """
     rows = docs.select(F.col(id).alias("_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).alias("_text"))
-    vocabulary = staged(count(rows.filter("NOT held_out").select("_text"), "_text", lambda b: word_ids(b.column("_text"))[0]), "word-counts")
-    by_tail = vocabulary.groupBy(F.col("key").bitwiseAND(TAILS - 1).alias("tail")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
-    tokens, words = int(by_tail["n"].sum()), int(by_tail["words"].sum())
-
-    frequent = vocabulary.filter(F.col("n") * FREQUENT >= tokens).toPandas().sort_values(["n", "key"], ascending=[False, True])
-    keys, n = frequent["key"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64)
-    if END not in keys:
-        keys, n = np.append(keys, np.uint64(END)), np.append(n, 0)
-    top = np.full(len(keys), -1)
-    top[np.flatnonzero(keys != END)[: TOP - 1]] = np.arange(1, TOP)[: len(keys) - 1]
-    top[keys == END] = 0
-    order = np.argsort(keys)
-    keys, n, top = keys[order], n[order], top[order]
+    words = staged(count_words(rows.filter("NOT held_out").select("_text")), "word-counts")
+    tokens, different = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
+    vocabulary = Vocabulary.of(words, tokens)
 
     kind = dict(rows.dtypes)["_id"]
-    schema = f"_id {kind}, held_out boolean, _row long, n_tokens long, _known long, _sum double, _codes binary, _rare array<long>"
-    encoded = staged(map_batches(rows, encode(keys, np.log10(n + 1.0), top), schema), "encoded-texts")
-    training = encoded.filter("NOT held_out").select("_codes")
-    classes = classify_tails(training)
-
-    def cells(batch):
-        own, context, _ = contexts(batch.column("_codes"), classes)
-        return (context * CLASSES + own).view(np.uint64)
-
-    weights = train_softmax(count(training, "_codes", cells), steps)
-
-    # Tokens and distinct words of each class, and one for words never seen; a top word is alone in its class.
-    sizes, own = np.ones(CLASSES), (top >= 0) & (n > 0)
-    np.add.at(sizes, classes[TOP + by_tail["tail"].to_numpy(np.int64)], by_tail["n"].to_numpy(float) + by_tail["words"].to_numpy(float))
-    np.subtract.at(sizes, classes[TOP + (keys[own] & np.uint64(TAILS - 1)).astype(int)], n[own] + 1.0)
-    sizes[top[own]] = n[own] + 1.0
-
-    scored = map_batches(encoded.drop("_rare"), score_texts(weights, classes, np.log10(sizes)), schema.replace("_codes binary, _rare array<long>", "_classes double"))
-    rare = encoded.select("_row", F.explode("_rare").alias("key")).join(vocabulary, "key")
-    rare = rare.groupBy("_row").agg(F.count("*").alias("_more"), F.sum(F.log10(F.col("n") + 1)).alias("_rest"))
-    total = F.col("_sum") + F.coalesce("_rest", F.lit(0.0))
-    return scored.join(rare, "_row", "left").select(
+    schema = f"_row long, _id {kind}, held_out boolean, n_tokens long, _known long, _sum double, _score double, _rare array<long>"
+    dealt = map_batches(rows, deal_tokens(vocabulary, tokens // PART + 1, tokens), f"_part int, {schema}, _tokens binary")
+    scored = staged(dealt.groupBy("_part").applyInArrow(train_and_score(vocabulary.tree()), schema), "scored-parts")
+
+    # Words without a leaf of their own are looked up in the table of all words.
+    rare = scored.select("_row", F.explode("_rare").alias("key")).join(words, "key").groupBy("_row").agg(F.count("*").alias("_more"), F.sum(F.log10(F.col("n") + 1)).alias("_rest"))
+    parts = scored.filter("n_tokens IS NULL").select("_row", "_score", F.lit(0).cast("long").alias("_more"), F.lit(0.0).alias("_rest"))
+    parts = parts.unionByName(rare.withColumn("_score", F.lit(0.0))).groupBy("_row").agg(*[F.sum(c).alias(f"{c}s") for c in ("_score", "_more", "_rest")])
+    return scored.filter("n_tokens IS NOT NULL").join(parts, "_row").select(
         F.col("_id").alias(id),
         "held_out",
         "n_tokens",
-        (F.col("_known") + F.coalesce("_more", F.lit(0))).alias("n_known"),
+        (F.col("_known") + F.col("_mores")).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (total - F.col("n_tokens") * float(np.log10(tokens + words + 1))).alias("base_score"),
-        (total + F.col("_classes")).alias("score"),
+        (F.col("_sum") + F.col("_rests") - F.col("n_tokens") * float(np.log10(tokens + different + 1))).alias("base_score"),
+        (F.col("_score") + F.col("_scores") + F.col("_rests")).alias("score"),
     )
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from clicktable.llm import quality
-from clicktable.llm.language_model import model_scores
+from clicktable.llm.language_model import Part, class_tree, model_scores
 from clicktable.llm.main_text import Page, main_text
 from clicktable.llm.neighbours import nearest
 from clicktable.llm.word_pieces import Automaton, count_pieces, vocabulary
@@ -42,6 +42,32 @@ def test_language_model(spark):
     assert model_scores(spark.createDataFrame([], "doc_id long, text string"), F.lit(False)).count() == 0
 
 
+def test_words_that_fix_the_next(spark):
+    follows = np.random.default_rng(5).permutation(300)
+
+    def text(i):
+        words = [i % 300]
+        for _ in range(40):
+            words.append(follows[words[-1]])
+        return " ".join(f"w{w}" for w in words)
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(1500)], "doc_id long, text string")
+    unseen = model_scores(docs, F.col("doc_id") % 7 == 2).filter("held_out").agg(F.sum("score"), F.sum("n_tokens")).first()
+    assert unseen[0] / unseen[1] > -0.3
+
+
+def test_probabilities_of_all_words_sum_to_one():
+    draw = np.random.default_rng(6)
+    tree = class_tree(draw.integers(1, 1000, 200).astype(float))
+    token = lambda leaf: {"leaf": leaf, **{c: np.full(len(leaf), 9, np.uint32) for c in ("last", "before", "top")}}
+    model, leaves = Part(tree), np.arange(200)
+    before = np.exp(model.follow(token(leaves)))
+    model.train(token(np.repeat(leaves[:3], 50)))
+    after = np.exp(model.follow(token(leaves)))
+    assert abs(before.sum() - 1) < 1e-5 and abs(after.sum() - 1) < 1e-5
+    assert after[:3].sum() > 0.9 > before[:3].sum()
+
+
 def test_quality_of_held_out_texts(spark):
     good = lambda i: f"A plain sentence about number {i}, written with care. " * (1 + i % 7)
     bad = lambda i: f"BUY!! {i} $$$ NOW!! ### " * (1 + i % 7)
