@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clicktable.llm.words import lower_ascii, map_batches
 from clicktable.session import staged
@@ -55,8 +56,8 @@ def sort_by_content(docs: DataFrame, id: str = "doc_id", text: str = "text", car
     # Short keys keep the splitters small: the text's beginning, then a digest that only equal texts share.
     rows = rows.withColumn("_start", F.substring("_text", 1, 16)).withColumn("_sha256", F.sha2("_text", 256))
     rows = rows.repartitionByRange("_start", "_sha256", order).sortWithinPartitions("_start", "_sha256", "_text", order).drop("_start")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "_text")
-    runs = staged(map_batches(rows, mark_runs, schema + ", _part int, _run long, _first boolean"), "content-sort")
+    schema = StructType([f for f in rows.schema if f.name != "_text"]).add("_part", "integer").add("_run", "long").add("_first", "boolean")
+    runs = staged(map_batches(rows, mark_runs, schema), "content-sort")
     return join_borders(runs)
 
 
@@ -85,8 +86,8 @@ def drop_exact_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", k
     Rows that repeat an id, rows without id, null texts (equal to empty ones)
     and empty tables are all covered by the same rule: one row of a run stays.
     """
-    sorted_docs = sort_by_content(docs, id, text, docs.columns, keep)
-    return sorted_docs.filter("_first").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("_row"), F.col(id).alias("_key"), F.col(text).alias("_content"))
+    return sort_by_content(rows, "_key", "_content", ["_row"], keep).filter("_first").select("_row.*")
 
 
 def exact_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", keep: str = "smallest") -> DataFrame:

@@ -9,6 +9,8 @@ path, so a page that alone would mislead is read like its neighbours.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -21,7 +23,8 @@ from clicktable.sources.tables import read_table
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|textarea|title|iframe|svg|select|button|object|video|audio|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    # Only these may be closed by their own tag.
+    r"|<(?!(?:svg|select|button|object|video|audio|canvas)\b[^>]*/>)(script|style|noscript|template|textarea|title|iframe|svg|select|button|object|video|audio|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*+(?:>|\Z))",
     re.I | re.S,
 )
@@ -43,18 +46,34 @@ ASIDE_NAME = re.compile(
     r"|site-?header|page-?header|share|sharing|social|related|recommended|newsletter|subscribe|subscription|signup|login|search|popup|modal|overlay|toolbar|skip-link)(?:$|[\s_-])",
     re.I,
 )
+#: Words that say nothing about what a class of such a name holds.
+PLAIN_NAME = re.compile(
+    r"(?:^|[\s_-]+)(?:areas?|articles?|bars?|blocks?|body|bottom|box|boxes|buttons?|center|columns?|container|content|entries|form|global|group|header|icons?|inline|inner|items?|left|links?|lists?"
+    r"|main|media|outer|pages?|panel|posts?|primary|right|secondary|section|site|slot|stories|text|thread|title|top|unit|wrap|wrapper|\d+)(?=$|[\s_-])",
+    re.I,
+)
 #: Ids of what follows an article in the same container.  Other ids there may be made from titles.
 FOLLOWING = re.compile(r"(?:comments?|commentlist|disqus|respond|replies)(?:[_-](?:list|area|section|thread|wrapper))?", re.I)
 ROOT = {"html", "body", "main", "article"}
 
 
+def speaks_against(name: str) -> bool:
+    """Whether a class name names nothing but what isn't part of an article: ``ad-box`` does, ``related-work`` doesn't."""
+    while (found := ASIDE_NAME.search(name) or PLAIN_NAME.search(name)):
+        name = f"{name[: found.start()]} {name[found.end() :]}".strip(" _-")
+    return not name
+
+
 class Page:
     """The elements of a page, as parallel lists, and its pieces of text with the element that holds each."""
 
     def __init__(self, html: str):
+        #: A path is kept as a digest of the path around it and its own step.
         self.tags, self.paths, self.parents, self.skipped, self.pieces = [""], [""], [0], [False], []
-        #: Elements whose id alone speaks against them, and whether an element is skipped or in one of these.
+        #: Elements whose name alone speaks against them, and whether an element is skipped or in one of such an id.
         self.doubted, self.outside = {}, [False]
+        #: The block that an element is part of, whether it is part of a link there, and how many elements of a tag are open.
+        self.blocks, self.linked, self.opened = [0], [False], Counter()
         open_, at = [0], 0
         for found in MARKUP.finditer(html):
             self.text(open_[-1], html[at : found.start()])
@@ -65,49 +84,58 @@ class Page:
             if tag not in INLINE:
                 self.pieces.append((open_[-1], None))
             if found[2]:
-                for depth in range(len(open_) - 1, 0, -1):
-                    if self.tags[open_[depth]] == tag:
-                        del open_[depth:]
-                        break
+                if self.opened[tag]:
+                    self.close(open_, next(d for d in range(len(open_) - 1, 0, -1) if self.tags[open_[d]] == tag))
             elif tag not in VOID:
                 self.close_implied(open_, tag)
                 self.open(open_, tag, found[4])
                 if found[4].endswith("/>") and tag not in INLINE and tag not in ROOT and tag not in ("div", "p", "section"):
-                    open_.pop()
+                    self.close(open_, len(open_) - 1)
         self.text(open_[-1], html[at:])
 
     def text(self, element: int, text: str) -> None:
         if text:
             self.pieces.append((element, text))
 
+    def close(self, open_: list[int], depth: int) -> None:
+        self.opened.subtract(self.tags[i] for i in open_[depth:])
+        del open_[depth:]
+
     def close_implied(self, open_: list[int], tag: str) -> None:
         """End what HTML ends by itself: a paragraph before a block, a list item before the next one."""
         closed, until = ENDS.get(tag, ({"p"}, {"td", "th", "li", "div", "article", "section", "blockquote"}) if tag not in INLINE else ((), ()))
+        if not any(self.opened[name] for name in closed):
+            return
         for depth in range(len(open_) - 1, 0, -1):
             name = self.tags[open_[depth]]
             if name in until:
                 break
             if name in closed:
-                del open_[depth:]
+                self.close(open_, depth)
                 break
 
     def open(self, open_: list[int], tag: str, attributes: str) -> None:
         values = {m[1].lower(): (m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(attributes)} if "=" in attributes or "hidden" in attributes else {}
-        parent = open_[-1]
+        parent, doubted = open_[-1], False
         aside = tag in ASIDE or values.get("role", "").lower() in ASIDE_ROLES
         if values and tag not in ROOT and tag not in INLINE and tag not in HEADINGS:
-            aside |= ASIDE_NAME.search(values.get("class", "")) is not None
-            if ASIDE_NAME.search(values.get("id", "")):
-                self.doubted[len(self.tags)] = values["id"]
-        aside |= tag == "header" and not any(self.tags[x] in ("article", "main") for x in open_)
+            named = [c for c in values.get("class", "").split() if ASIDE_NAME.search(c)]
+            aside |= any(speaks_against(c) for c in named)
+            doubted = ASIDE_NAME.search(values.get("id", "")) is not None
+            if doubted or named:
+                self.doubted[len(self.tags)] = values["id"] if doubted else named[0]
+        aside |= tag == "header" and not (self.opened["article"] or self.opened["main"])
         aside |= "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", "")
         general = ".".join(sorted(set(re.sub(r"\d+", "", values.get("class", "")).lower().split())))
         open_.append(len(self.tags))
+        self.opened[tag] += 1
+        self.blocks.append(self.blocks[parent] if tag in INLINE else len(self.tags))
+        self.linked.append(tag in INLINE and (tag == "a" or self.linked[parent]))
         self.tags.append(tag)
-        self.paths.append(f"{self.paths[parent]}>{tag}" + f".{general}" * bool(general))
+        self.paths.append(blake2b(f"{self.paths[parent]}>{tag}.{general}".encode(errors="replace"), digest_size=12).hexdigest())
         self.parents.append(parent)
         self.skipped.append(self.skipped[parent] or aside)
-        self.outside.append(self.outside[parent] or aside or len(self.skipped) - 1 in self.doubted)
+        self.outside.append(self.outside[parent] or aside or doubted)
 
     def scores(self) -> list[float]:
         """For each element, its own and its blocks' text, less what is linked; half of it counts for the element around."""
@@ -115,11 +143,7 @@ class Page:
         for element, text in self.pieces:
             if text is None or self.outside[element] or text.isspace():
                 continue
-            size, block = float(len(text)), element
-            while block and self.tags[block] in INLINE:
-                if self.tags[block] == "a":
-                    size = -len(text)
-                block = self.parents[block]
+            size, block = float(-len(text) if self.linked[element] else len(text)), self.blocks[element]
             if self.tags[block] in ("p", "pre", "li", "h1", "h2", "h3", "h4", "h5", "h6", "td", "blockquote", "dd"):
                 block = self.parents[block]
             found[block] += size

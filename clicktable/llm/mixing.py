@@ -78,9 +78,14 @@ def mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "
     marks = lambda c: {"_no_key": F.col(c).isNull(), "_key": F.coalesce(F.col(c).cast("string"), F.lit(""))}
     plan = mix_plan(docs, id=id, text=text, source=source, **settings).withColumns(marks(id))
     plan = plan.groupBy(*keys).agg(F.round(F.avg("copies")).cast("int").alias("_copies")).filter("_copies > 0")
-    own = docs.withColumns({"_no_source": F.col(source).isNull(), "_source": F.coalesce(F.col(source).cast("string"), F.lit("")), **marks(id)})
+    own = docs.select(
+        F.struct("*").alias("_row"),
+        F.col(source).isNull().alias("_no_source"),
+        F.coalesce(F.col(source).cast("string"), F.lit("")).alias("_source"),
+        *[mark.alias(c) for c, mark in marks(id).items()],
+    )
     taken = own.join(plan, keys).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return taken.select(*docs.columns)
+    return taken.select("_row.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,7 +114,8 @@ def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     if not len(some):
         return []
     shared = overlaps([sets[i] for i in some])
-    linked = likely[np.ix_(some, some)] & (100 * shared >= percent * (sizes[some][:, None] + sizes[some] - shared))
+    own, shared = sizes[some].astype(np.int64), shared.astype(np.int64)
+    linked = likely[np.ix_(some, some)] & (100 * shared >= percent * (own[:, None] + own - shared))
     found, new = [], np.ones(len(some), bool)
     for root in range(len(some)):
         edge = [root] if new[root] else []

@@ -99,9 +99,13 @@ def nearest(data: DataFrame, queries: DataFrame, k: int = 20, sure: float = 0.3,
 
     A query's own id is no candidate; ties go to the smaller id.  Vectors that
     are null, zero, not finite, or of another length than most take no part.
+    Rows that repeat an id count as one, with the smallest of their vectors.
     ``sure``: how certain the test has to be before a search stops.
     """
-    pick = lambda df: df.select(F.col(id).alias("_id"), F.col(vector).cast("array<double>").alias("_vector")).filter(F.col("_id").isNotNull() & usable(F.col("_vector")))
+    def pick(df: DataFrame) -> DataFrame:
+        own = df.select(F.col(id).alias("_id"), F.col(vector).cast("array<double>").alias("_vector"))
+        return own.filter(F.col("_id").isNotNull() & usable(F.col("_vector"))).groupBy("_id").agg(F.min("_vector").alias("_vector"))
+
     rows = staged(pick(data), "vectors")
     length = F.sqrt(F.aggregate("_vector", F.lit(0.0), lambda total, x: total + x * x))
     size, n, longest = rows.agg(F.mode(F.size("_vector")), F.count("*"), F.max(length)).first()

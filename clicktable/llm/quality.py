@@ -138,4 +138,5 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The ``docs`` whose quality reaches ``least``, in their own columns."""
-    return score(docs, train(docs, labels), "_quality").filter(F.col("_quality") >= least).select(*docs.columns)
+    name = max(docs.columns, key=len) + "_quality"  # longer than any column of docs
+    return score(docs, train(docs, labels), name).filter(F.col(name) >= least).select(*docs.columns)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 from collections import deque
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from clicktable.llm.words import map_batches, slices
 from clicktable.sources.tables import read_table
 
 MOST_CACHED = 200_000
+#: Longer words, such as embedded data, are counted each time.
+LONGEST_CACHED = 64
 
 
 def byte_letters() -> dict[str, int]:
@@ -69,6 +72,13 @@ class Automaton(dict):
                     self.fail[node], self.popped[node] = self.next[back * 256 + byte], popped
 
     def __missing__(self, word: str) -> int:
+        """Number of pieces, remembered unless the word is long."""
+        count = self.pieces(word)
+        if len(word) <= LONGEST_CACHED:
+            self[word] = count
+        return count
+
+    def pieces(self, word: str) -> int:
         """Number of pieces; 1 for a word that the vocabulary can't spell."""
         node, count = 0, 0
         after, fail, popped = self.next, self.fail, self.popped
@@ -77,17 +87,15 @@ class Automaton(dict):
                 count += popped[node]
                 node = fail[node]
                 if node < 0:
-                    self[word] = 1
                     return 1
             node = to
         while node > 1:
             count += popped[node]
             node = fail[node]
-        self[word] = count = count if node == 1 else 1
-        return count
+        return count if node == 1 else 1
 
 
-_automata: dict[int, Automaton] = {}
+_automata: dict[bytes, Automaton] = {}
 
 
 def count_pieces(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -99,7 +107,10 @@ def count_pieces(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str
         content = file.read()
 
     def apply(batches):
-        automaton = _automata[0] if _automata else _automata.setdefault(0, Automaton(vocabulary(content)))
+        file = blake2b(content.encode()).digest()
+        if file not in _automata:
+            _automata[file] = Automaton(vocabulary(content))
+        automaton = _automata[file]
         for batch in slices(batches, text):
             if len(automaton) > MOST_CACHED:
                 automaton.clear()

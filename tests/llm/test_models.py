@@ -2,14 +2,17 @@
 
 import os
 from math import log10
+from time import process_time
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from clicktable.llm import quality
+from clicktable.llm.exact_copies import drop_exact_copies
 from clicktable.llm.language_model import Part, class_tree, model_scores
 from clicktable.llm.main_text import Page, main_text
+from clicktable.llm.mixing import mix
 from clicktable.llm.neighbours import nearest
 from clicktable.llm.word_pieces import Automaton, count_pieces, vocabulary
 from clicktable.llm.words import word_numbers
@@ -154,3 +157,32 @@ def test_sections_named_by_their_titles_are_kept():
     text = "Some text. " * 30 + "Discussion We noticed it. Social impact None. Much. Let x2=4 hold."
     assert Page(f"<body><article>{inner}</article>").read(None) == text
     assert Page(f"<body><div id='sidebar'><p>{'Aside. ' * 90}</p></div><div class='post'>{inner}</div>").read(None) == text
+
+
+def test_names_and_closed_tags_inside_articles():
+    inner = "<p>One.<svg/></p><div class='related-work'><p>Two.</p></div><p class='notice-period'>Three.</p><div class='ad-box'>Buy</div><svg><text>x</text></svg><p>Four.</p>"
+    assert Page(f"<article>{inner}</article>").read(None) == "One. Two. Three. Four."
+    assert Page(f"<div class='has-sidebar'><div class='post'>{inner}</div><div class='sidebar-right'>{'Aside. ' * 90}</div></div>").read(None) == "One. Two. Three. Four."
+
+
+def test_deeply_nested_tags():
+    start = process_time()
+    assert Page("<article>" + "<font>a" * 50_000 + "<p>b</i>" * 1000).read(None) == "a" * 50_000 + " b" * 1000
+    assert process_time() - start < 10
+
+
+def test_repeated_ids_are_one_neighbour(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(10)] * 2
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), spark.createDataFrame(rows[:1] * 2, "vec_id long, embedding array<double>"), k=20)
+    assert sorted(r.vec_id for r in found.collect()) == list(range(1, 10))
+
+
+def test_columns_of_any_name_are_kept(spark):
+    columns = "doc_id long, text string, source string, _id string, _source string, _quality string, _text string, _row string, _key string"
+    rows = [(i, f"text {i} with words", "web", *(f"{c}{i}" for c in "abcdef")) for i in range(20)]
+    docs = spark.createDataFrame(rows, columns)
+    labels = spark.createDataFrame([(i, 1) for i in range(20)], "doc_id long, quality int")
+    assert sorted(map(tuple, drop_exact_copies(docs).collect())) == rows
+    assert sorted(map(tuple, quality.keep_good(docs, labels, least=0.0).collect())) == rows
+    assert set(map(tuple, mix(docs, share=1.0).collect())) <= set(rows)
+    assert mix(docs).columns == docs.columns
