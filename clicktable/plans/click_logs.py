@@ -8,17 +8,18 @@ shared checkpoint root.
 
 from __future__ import annotations
 
+import json
 import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktable.operators import batching, encode, hashed, parse, profile, vocab
+from clicktable.operators import batching, encode, hashed, leakage, parse, profile, vocab
 from clicktable.operators.numbering import dealt_evenly
 from clicktable.plans import prepare
 from clicktable.plans.deliveries import GrowingDataset
-from clicktable.session import new_work_dir, spread
+from clicktable.session import new_work_dir, spread, staged
 from clicktable.sources import files, tfrecord
 from clicktable.sources.tables import read_table
 from clicktable.spec import SPARSE, VARLEN, FeatureSpec
@@ -222,6 +223,23 @@ def extend_ctr_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return dataset.extend(lines.filter("split = 'valid'"), spec, "valid").select("line_id", "label", "sparse", "varlen")
 
 
+def find_split_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """How often training has seen each valid row, and how often as a click.
+
+    The valid rows that it hasn't seen are written as record shards, beside a
+    manifest that differs from the dataset's in their number alone.
+    """
+    ds = prepared(spark, folder)
+    _, spec = load(spark, folder)
+    rows = ds.encoded(spark)
+    checked = staged(leakage.count_seen(rows.filter("split = 'valid'"), rows.filter("split = 'train'"), spec), "checked-examples")
+    clean, root = checked.filter("seen = 0"), new_work_dir(spark, "unseen-examples")
+    tfrecord.write_tfrecords(prepare.record_columns(clean, spec), f"{root}/valid", files=prepare.DEFAULT_SHARDS)
+    *others, _ = prepare.load_manifest(ds.manifest_path)
+    files.write_text(f"{root}/manifest.json", json.dumps([*others, clean.count()]))
+    return checked.select("line_id", "label", "seen", "seen_clicks")
+
+
 def manifest_io(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest as reloaded from the file the preparation job wrote."""
     return prepare.read_manifest(spark, prepared(spark, folder).manifest_path)
