@@ -123,9 +123,10 @@ class Part:
         order = np.argsort(slots)
         slots = slots[order]
         first = np.flatnonzero(np.diff(slots, prepend=-1))
-        own, total = slots[first], np.add.reduceat(slopes[order], first)
-        self.squares[own] += total**2
-        self.weights[own] += pace * total / np.sqrt(self.squares[own] + 1e-6)
+        own, total = slots[first], np.add.reduceat(slopes[order], first).astype(np.float32)
+        squares = self.squares[own] + total**2
+        self.squares[own] = squares
+        self.weights[own] += np.float32(pace) * total / np.sqrt(squares + np.float32(1e-6))
 
     def train(self, tokens: dict[str, np.ndarray]) -> None:
         """Learn from all tokens; equal ones after equal words count together."""
