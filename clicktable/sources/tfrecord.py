@@ -5,8 +5,9 @@ Format of one record::
     uint64 length (little endian) | uint32 masked CRC-32C of the length bytes
     payload (length bytes)        | uint32 masked CRC-32C of the payload
 
-Reading: one input partition per file (record files cannot be split); each
-task verifies both checksums of every record, decodes only the requested
+Reading: one input partition per file, or several for a large file that was
+written here: records can't be found from the middle of a file, so where some of
+them start is noted in ``<folder>.index``, beside the folder.  Each task verifies both checksums of every record, decodes only the requested
 features and yields Arrow batches.  A record cut short or with a bad
 checksum fails the read, naming the file.
 
@@ -20,6 +21,7 @@ Paths may be mounted folders or URIs that :mod:`clicktable.sources.files` opens.
 
 from __future__ import annotations
 
+import json
 import struct
 import uuid
 from dataclasses import dataclass
@@ -51,6 +53,8 @@ from clicktable.sources.crc32c import crc32c_many, mask
 FORMAT = "clicktable_tfrecord"
 SUFFIX = ".tfrecords"
 BATCH = 4096
+#: A larger file is read by several tasks, about so many bytes each.
+SPAN = 64 << 20
 
 _HEADER = struct.Struct("<QI")
 _FOOTER = struct.Struct("<I")
@@ -82,11 +86,33 @@ def shard_name(path: str) -> str:
     return "/".join(path.split("/")[-2:])
 
 
-def iter_record_batches(path: str, batch: int = BATCH):
-    """Yield lists of verified payloads from one record file."""
+def index_path(path: str) -> str:
+    """Where it is noted how a record file can be read in parts."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}.index/{name}.json"
+
+
+def file_parts(paths: list[str]) -> list[_FilePart]:
+    """The parts of all files; a file without notes, or changed since, is one part."""
+    noted = {f"{folder}/{name}" for folder in {index_path(p).rsplit("/", 1)[0] for p in paths} for name in storage.names(folder)}
+    parts = []
+    for path in paths:
+        starts, end = [[0, 0]], None
+        if index_path(path) in noted:
+            notes = json.loads(storage.read_text(index_path(path)))
+            system, at = storage.locate(path)
+            if system.get_file_info(at).size == notes["size"]:
+                starts, end = notes["starts"], notes["size"]
+        ends = [start for start, _ in starts[1:]] + [end]
+        parts += [_FilePart(path, start, end, first) for (start, first), end in zip(starts, ends)]
+    return parts
+
+
+def iter_record_batches(path: str, batch: int = BATCH, start: int = 0, end: int | None = None, index: int = 0):
+    """Yield lists of verified payloads from one record file, or from its bytes ``start`` to ``end``, where record ``index`` is the first."""
     system, at = storage.locate(path)
-    index, size = 0, system.get_file_info(at).size
-    with system.open_input_stream(at, compression=None, buffer_size=1 << 20) as fh:
+    size = system.get_file_info(at).size
+    with system.open_input_file(at) as file, pa.BufferedInputStream(file.get_stream(start, (size if end is None else end) - start), 1 << 20) as fh:
         while True:
             heads, payloads, stored = [], [], []
             while len(payloads) < batch:
@@ -169,8 +195,13 @@ def _arrow_type(dtype):
 
 
 @dataclass
-class _FilePartition(InputPartition):
+class _FilePart(InputPartition):
+    """Bytes ``start`` to ``end`` (None: the file's end) of a file, and the place of their first record in it."""
+
     path: str
+    start: int = 0
+    end: int | None = None
+    first: int = 0
 
 
 class _Reader(DataSourceReader):
@@ -179,7 +210,7 @@ class _Reader(DataSourceReader):
         self.schema = schema
 
     def partitions(self):
-        return [_FilePartition(p) for p in storage.find(self.options["path"], SUFFIX)] or [_FilePartition("")]
+        return file_parts(storage.find(self.options["path"], SUFFIX)) or [_FilePart("")]
 
     def read(self, partition):
         from clicktable.sources.example_proto import Example
@@ -192,8 +223,8 @@ class _Reader(DataSourceReader):
         missing = self.options.get("missing", "error")
         fields = [f for f in self.schema.fields if f.name not in (file_col, pos_col)]
         arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in self.schema.fields])
-        pos = 0
-        for payloads in iter_record_batches(path):
+        pos = partition.first
+        for payloads in iter_record_batches(path, start=partition.start, end=partition.end, index=pos):
             cols = {f.name: [] for f in fields}
             for p in payloads:
                 fmap = Example.FromString(p).features.feature
@@ -252,7 +283,8 @@ def _to_feature(ex, name: str, value, atype) -> None:
 class _Written(WriterCommitMessage):
     partition: int
     temp_path: str
-    records: int
+    size: int
+    starts: list[tuple[int, int]]
 
 
 class _Writer(DataSourceArrowWriter):
@@ -261,6 +293,7 @@ class _Writer(DataSourceArrowWriter):
         self.staging = options["stagingDir"]
         self.overwrite = overwrite
         self.tag = options.get("nameTag", "")
+        self.span = int(options["span"])
 
     def write(self, iterator):
         from pyspark import TaskContext
@@ -270,7 +303,7 @@ class _Writer(DataSourceArrowWriter):
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
         temp = f"{self.staging}/part-{part:05d}-{uuid.uuid4().hex}{SUFFIX}.tmp"
-        count = 0
+        size, count, starts = 0, 0, [(0, 0)]
         system, at = storage.locate(temp)
         with system.open_output_stream(at, compression=None) as fh:
             for batch in iterator:
@@ -283,15 +316,22 @@ class _Writer(DataSourceArrowWriter):
                     for name, atype, col in zip(names, types, columns):
                         _to_feature(ex, name, col[r], atype)
                     payloads.append(ex.SerializeToString())
-                fh.write(frame_records(payloads))
-                count += len(payloads)
-        return _Written(part, temp, count)
+                if size - starts[-1][0] >= self.span:
+                    starts.append((size, count))
+                framed = frame_records(payloads)
+                fh.write(framed)
+                size, count = size + len(framed), count + len(payloads)
+        return _Written(part, temp, size, starts)
 
     def commit(self, messages):
         storage.make_folder(self.target)
         done = sorted((m for m in messages if m is not None), key=lambda m: m.partition)
+        noted = storage.names(f"{self.target}.index")
         for m in done:
-            storage.move(m.temp_path, f"{self.target}/part-{m.partition:05d}{self.tag}{SUFFIX}")
+            path = f"{self.target}/part-{m.partition:05d}{self.tag}{SUFFIX}"
+            storage.move(m.temp_path, path)
+            if len(m.starts) > 1 or index_path(path).rpartition("/")[2] in noted:
+                storage.write_text(index_path(path), json.dumps({"size": m.size, "starts": m.starts}))
         self.abort(messages)
 
     def abort(self, messages):
@@ -361,10 +401,11 @@ def check_target(path: str, mode: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
-def write_tfrecords(df: DataFrame, path: str, mode: str = "error", files: int | None = None) -> None:
+def write_tfrecords(df: DataFrame, path: str, mode: str = "error", files: int | None = None, span: int = SPAN) -> None:
     """Write one ``Example`` per row; one file per partition, named at commit.
 
-    ``files`` spreads the rows over that many files.  ``mode='error'`` refuses an
+    ``files`` spreads the rows over that many files.  Those above ``span`` bytes can
+    be read by several tasks.  ``mode='error'`` refuses an
     existing non-empty target.  ``'overwrite'`` replaces the files of the same
     names; if others would be left over, the new files get a folder of their own,
     which then takes the old one's place.  The old folder stays beside it, as
@@ -381,11 +422,14 @@ def write_tfrecords(df: DataFrame, path: str, mode: str = "error", files: int |
     # On the target's file system, so that the commit only renames.
     staging = f"{path}.staging-{tag}"
     storage.make_folder(staging)
-    writer = df.write.format(FORMAT).option("path", target).option("stagingDir", staging)
+    writer = df.write.format(FORMAT).option("path", target).option("stagingDir", staging).option("span", span)
     if mode == "append":
         # appended files carry the run's tag so they never replace earlier ones
         writer = writer.option("nameTag", f"-{tag}")
     writer.mode("overwrite" if mode == "overwrite" else "append").save()
     if target != path:
-        storage.move(path, f"{path}.old-{tag}")
-        storage.move(target, path)
+        for end in ("", ".index"):
+            if storage.names(path + end):
+                storage.move(path + end, f"{path}.old-{tag}{end}")
+            if storage.names(target + end):
+                storage.move(target + end, path + end)

@@ -56,3 +56,20 @@ def test_corrupt_files(spark, tmp_path):
     (folder / "cut.tfrecords").write_bytes(good[:-3])
     with pytest.raises(Exception, match="cut.tfrecords: record 0 is truncated"):
         tfrecord.read_tfrecords(spark, str(folder), "x array<long>").collect()
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
+    rows = spark.range(30_000).selectExpr("id AS x", "sequence(0, id % 5) AS list").coalesce(1)
+    for name, span in (("whole", 1 << 30), ("parts", 100_000)):
+        tfrecord.write_tfrecords(rows, str(tmp_path / name), span=span)
+    read = lambda name: tfrecord.read_tfrecords(spark, str(tmp_path / name), "x long, list array<long>", pos_column="pos")
+    assert read("whole").rdd.getNumPartitions() == 1 < read("parts").rdd.getNumPartitions()
+    assert os.listdir(tmp_path / "parts") == ["part-00000.tfrecords"] and not (tmp_path / "whole.index").exists()
+    assert sorted(map(tuple, read("parts").collect())) == sorted(map(tuple, read("whole").collect()))
+    assert read("parts").filter("x != pos").count() == 0
+    # Notes on an earlier file don't mislead, nor do those of a folder that was replaced.
+    tfrecord.write_tfrecords(rows.limit(10), str(tmp_path / "parts"), mode="overwrite", files=1)
+    assert read("parts").count() == 10
+    tfrecord.write_tfrecords(rows.repartition(2), str(tmp_path / "parts"), mode="overwrite", span=100_000)
+    tfrecord.write_tfrecords(rows, str(tmp_path / "parts"), mode="overwrite", span=100_000)
+    assert read("parts").filter("x != pos").count() == 0 and read("parts").count() == 30_000
