@@ -44,9 +44,11 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     StringType,
+    StructField,
     StructType,
 )
 
+from clicktable.sources import examples
 from clicktable.sources import files as storage
 from clicktable.sources.crc32c import crc32c_many, mask
 
@@ -183,6 +185,22 @@ def _feature_value(feature, dtype, name: str, path: str, missing: str):
     return v.decode("utf-8") if isinstance(dtype, StringType) else v
 
 
+def _columns(payloads: list[bytes], fields: list[StructField], path: str, missing: str) -> dict[str, pa.Array | list]:
+    """The requested features of some records, message by message where they are built in different ways."""
+    from clicktable.sources.example_proto import Example
+
+    try:
+        return examples.decode(payloads, {f.name: f.dataType for f in fields})
+    except (ValueError, IndexError):
+        cols = {f.name: [] for f in fields}
+    for p in payloads:
+        fmap = Example.FromString(p).features.feature
+        for f in fields:
+            feat = fmap[f.name] if f.name in fmap else None
+            cols[f.name].append(_feature_value(feat, f.dataType, f.name, path, missing))
+    return cols
+
+
 def _arrow_type(dtype):
     return {
         LongType: pa.int64(),
@@ -213,8 +231,6 @@ class _Reader(DataSourceReader):
         return file_parts(storage.find(self.options["path"], SUFFIX)) or [_FilePart("")]
 
     def read(self, partition):
-        from clicktable.sources.example_proto import Example
-
         path = partition.path
         if not path:
             return
@@ -225,12 +241,7 @@ class _Reader(DataSourceReader):
         arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in self.schema.fields])
         pos = partition.first
         for payloads in iter_record_batches(path, start=partition.start, end=partition.end, index=pos):
-            cols = {f.name: [] for f in fields}
-            for p in payloads:
-                fmap = Example.FromString(p).features.feature
-                for f in fields:
-                    feat = fmap[f.name] if f.name in fmap else None
-                    cols[f.name].append(_feature_value(feat, f.dataType, f.name, path, missing))
+            cols = _columns(payloads, fields, path, missing)
             n = len(payloads)
             if file_col:
                 cols[file_col] = [shard_name(path)] * n
@@ -240,45 +251,6 @@ class _Reader(DataSourceReader):
             yield pa.RecordBatch.from_pydict({f.name: cols[f.name] for f in self.schema.fields}, schema=arrow_schema)
 
 
-def _to_feature(ex, name: str, value, atype) -> None:
-    """Add one column value to an ``Example`` (None and empty maps add nothing)."""
-    if value is None:
-        return
-    if pa.types.is_map(atype):
-        for k, v in value:
-            _to_feature(ex, k, v, atype.item_type)
-        return
-    feat = ex.features.feature[name]
-    if pa.types.is_list(atype) or pa.types.is_large_list(atype):
-        et = atype.value_type
-        vals = [x for x in value if x is not None]
-        if pa.types.is_integer(et):
-            feat.int64_list.value.extend(vals)
-        elif pa.types.is_floating(et):
-            feat.float_list.value.extend(vals)
-        elif pa.types.is_string(et) or pa.types.is_large_string(et):
-            feat.bytes_list.value.extend(v.encode("utf-8") for v in vals)
-        else:
-            feat.bytes_list.value.extend(vals)
-        if not vals:
-            # an empty list still records the feature and its kind
-            if pa.types.is_integer(et):
-                feat.int64_list.SetInParent()
-            elif pa.types.is_floating(et):
-                feat.float_list.SetInParent()
-            else:
-                feat.bytes_list.SetInParent()
-        return
-    if pa.types.is_integer(atype) or pa.types.is_boolean(atype):
-        feat.int64_list.value.append(int(value))
-    elif pa.types.is_floating(atype):
-        feat.float_list.value.append(value)
-    elif pa.types.is_string(atype) or pa.types.is_large_string(atype):
-        feat.bytes_list.value.append(value.encode("utf-8"))
-    else:
-        feat.bytes_list.value.append(bytes(value))
-
-
 @dataclass
 class _Written(WriterCommitMessage):
     partition: int
@@ -298,8 +270,6 @@ class _Writer(DataSourceArrowWriter):
     def write(self, iterator):
         from pyspark import TaskContext
 
-        from clicktable.sources.example_proto import Example
-
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
         temp = f"{self.staging}/part-{part:05d}-{uuid.uuid4().hex}{SUFFIX}.tmp"
@@ -307,15 +277,7 @@ class _Writer(DataSourceArrowWriter):
         system, at = storage.locate(temp)
         with system.open_output_stream(at, compression=None) as fh:
             for batch in iterator:
-                names = batch.schema.names
-                types = [batch.schema.field(n).type for n in names]
-                columns = [batch.column(i).to_pylist() for i in range(len(names))]
-                payloads = []
-                for r in range(batch.num_rows):
-                    ex = Example()
-                    for name, atype, col in zip(names, types, columns):
-                        _to_feature(ex, name, col[r], atype)
-                    payloads.append(ex.SerializeToString())
+                payloads = examples.encode(batch).to_pylist()
                 if size - starts[-1][0] >= self.span:
                     starts.append((size, count))
                 framed = frame_records(payloads)
