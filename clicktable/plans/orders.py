@@ -56,6 +56,6 @@ def encode_orders_log(spark: SparkSession, folder: str) -> DataFrame:
     """The packed orders log parsed, fitted and encoded: ``row_id, split, label, f1, f2, f51, f52``."""
     spec = ORDERS_SPEC
     lines = pack_orders_log(spark, folder).withColumnRenamed("row_id", "line_id")
-    ex = parse.examples(parse.parse_log_lines(lines), spec)
+    ex = parse.line_examples(lines, spec)
     coded = encode.to_wide(encode.fit_and_encode(ex, spec), spec)
     return coded.select(F.col("line_id").alias("row_id"), "split", "label", "f1", "f2", "f51", "f52")

@@ -84,3 +84,12 @@ def test_labels_from_head(spark):
     got = {r["line_id"]: (r["label"], len(r["tokens"])) for r in parse.parse_log_lines(df).collect()}
     assert got == {1: (1, 1), 2: (0, 1), 3: (0, 1), 4: (7, 0)}
     assert parse.parse_log_lines(df).filter(F.col("line_id") == 4).count() == 1
+
+
+def test_lines_parse_and_pivot_in_one_pass(spark):
+    # made-up tokens: with signs, beyond 64 bits, and of slots above 511
+    odd = [(9, "train", "t/a", 5, "1 |\t+0018014398509481985  -5 18446744073709551616\r918734323983581187 | x"), (10, "train", "t/a", 6, "1 | 1 -")]
+    df = lines(spark).unionByName(spark.createDataFrame(odd, SCHEMA))
+    found = parse.line_examples(df, SPEC)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, parse.examples_expr(parse.parse_log_lines(df), SPEC).select(*found.columns).collect()))
+    assert found.filter("line_id = 9").select("f1", "f51").first() == ("1", ["3"]) and not found.filter("line_id = 10").count()
