@@ -93,3 +93,8 @@ def test_lines_parse_and_pivot_in_one_pass(spark):
     found = parse.line_examples(df, SPEC)
     assert sorted(map(repr, found.collect())) == sorted(map(repr, parse.examples_expr(parse.parse_log_lines(df), SPEC).select(*found.columns).collect()))
     assert found.filter("line_id = 9").select("f1", "f51").first() == ("1", ["3"]) and not found.filter("line_id = 10").count()
+
+
+def test_only_tokens_of_declared_slots_are_kept(spark):
+    found = parse.filter_slots(parse.unpack_tokens(parse.parse_log_lines(lines(spark).filter("line_id = 2"))), SPEC)
+    assert sorted(map(tuple, found.collect())) == [(2, 0, "f1", "sparse", "42"), (2, 1, "f1", "sparse", "9")]
