@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktable.operators import batching, metrics, models
 from clicktable.operators.images import PIXELS, scale_images
-from clicktable.session import new_work_dir
+from clicktable.session import new_work_dir, staged
 from clicktable.sources.files import names
 from clicktable.sources.tables import read_table
 
@@ -61,7 +61,7 @@ def train_digits(
     ``<checkpoint_dir>/model/<epochs>``.
     """
     ckpt = checkpoint_dir or new_work_dir(spark, "digits-checkpoints")
-    df = _vectors(spark, folder)
+    df = staged(_vectors(spark, folder).drop("image"), "digit-vectors")  # every epoch reads them several times
     train = df.filter(F.col("split") == "train")
     test = df.filter(F.col("split") == "test")
     rows = []
