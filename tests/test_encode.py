@@ -64,6 +64,16 @@ def test_unseen_values(spark, room):
         encode.encode_examples(examples, SPEC, vocab, dictionary_bytes=room).collect()
 
 
+def test_values_leave_a_block_once(spark):
+    examples, vocab = tables(spark, ROWS * 50)
+    known = spark.sparkContext.broadcast({})
+    layout = encode.Layout(["f1", "f2"], ["f51"], [3], True, False)
+    blocks = examples.coalesce(1).mapInArrow(encode._blocks(layout, ["f1", "f2", "f51"], known, "error"), "_block long, _f int, number int, value string, _lines binary")
+    # One row for all 300 lines, and one for each value other than '0'.
+    assert sorted((r["_f"], r["value"]) for r in blocks.collect()) == [(-1, ""), (0, "42"), (0, "9"), (1, "5"), (2, "3"), (2, "7")]
+    assert found(encode.encode_examples(examples, SPEC, vocab, dictionary_bytes=0)) == sorted(PADDED * 50)
+
+
 def test_fit_on_one_split(spark):
     examples, _ = tables(spark)
     # The train rows know 42, 5, 3 and 7; 9 is only in a valid row.
