@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktable.operators.deep import Tower, found_weights, pooled, sigmoid, terms
+from clicktable.operators.deep import Tower, sigmoid, terms
 from clicktable.operators.metrics import EPSILON
-from clicktable.operators.scoring import FACTORS
-from clicktable.session import ship_package
+from clicktable.operators.scoring import FACTORS, with_weights
 from clicktable.spec import SPARSE, FeatureSpec
 
 #: Stands for all features together in a task's sums.
@@ -35,32 +33,20 @@ def absent_weights(spec: FeatureSpec, weights: DataFrame) -> np.ndarray:
     return found
 
 
-def loss_sums(features: int, absent: np.ndarray, tower: Tower, bias: float):
-    """Arrow function that adds up, for each feature, the examples that have a value for it and how much their loss grows without it."""
+def loss_sums(absent: np.ndarray, tower: Tower, bias: float):
+    """Function of a block that adds up, for each feature, the examples that have a value for it and how much their loss grows without it."""
 
-    def apply(batches):
-        filled, grown, examples, loss = np.zeros(features, np.int64), np.zeros(features), 0, 0.0
-        for whole in batches:
-            for low in range(0, whole.num_rows, 2048):
-                batch = whole.slice(low, 2048)
-                clicked = pc.struct_field(batch.column("_row"), "clicked").to_numpy(zero_copy_only=False)
-                found = batch.column("found")
-                linear, vectors = pooled(found, features)
-                own = losses(sigmoid(sum(terms(linear, vectors, tower, bias))), clicked)
-                examples, loss = examples + len(own), loss + own.sum()
-                entries = pc.list_flatten(found)
-                has = np.zeros((batch.num_rows, features), bool)
-                valued = pc.struct_field(entries, "filled").to_numpy(zero_copy_only=False)
-                has[pc.list_parent_indices(found).to_numpy()[valued], pc.struct_field(entries, "f").to_numpy()[valued]] = True
-                for f in np.flatnonzero(has.any(axis=0)):
-                    rows = np.flatnonzero(has[:, f])  # the others' scores stay as they are
-                    less, others = linear[rows], vectors[rows]
-                    less[:, f], others[:, f] = absent[f, 0], absent[f, 1:]
-                    filled[f] += len(rows)
-                    grown[f] += (losses(sigmoid(sum(terms(less, others, tower, bias))), clicked[rows]) - own[rows]).sum()
-        yield pa.RecordBatch.from_pydict({"f": np.append(np.arange(features), ALL), "n": np.append(filled, examples), "loss": np.append(grown, loss)})
+    def sums(clicked: pa.Array, linear: np.ndarray, vectors: np.ndarray, filled: np.ndarray) -> pa.Table:
+        clicked, grown = clicked.to_numpy(zero_copy_only=False), np.zeros(len(absent))
+        own = losses(sigmoid(sum(terms(linear, vectors, tower, bias))), clicked)
+        for f in np.flatnonzero(filled.any(axis=0)):
+            rows = np.flatnonzero(filled[:, f])  # the others' scores stay as they are
+            less, others = linear[rows], vectors[rows]
+            less[:, f], others[:, f] = absent[f, 0], absent[f, 1:]
+            grown[f] = (losses(sigmoid(sum(terms(less, others, tower, bias))), clicked[rows]) - own[rows]).sum()
+        return pa.table({"f": np.append(np.arange(len(absent)), ALL), "n": np.append(filled.sum(axis=0), len(own)), "loss": np.append(grown, own.sum())})
 
-    return apply
+    return sums
 
 
 def feature_worth(encoded: DataFrame, spec: FeatureSpec, weights: DataFrame, tower: Tower, bias: float = 0.0) -> DataFrame:
@@ -70,11 +56,9 @@ def feature_worth(encoded: DataFrame, spec: FeatureSpec, weights: DataFrame, tow
     the feature.  Their weights are joined once for all features.  Both losses
     are null if there are no examples.
     """
-    ship_package(encoded.sparkSession)
     names = spec.trained()
-    rows = encoded.withColumn("_row", F.struct(F.monotonically_increasing_id().alias("id"), (F.col("label") > 0).alias("clicked")))
-    found = found_weights(rows, spec, weights, "_row")
-    sums = found.mapInArrow(loss_sums(len(names), absent_weights(spec, weights), tower, bias), "f long, n long, loss double")
+    rows = encoded.withColumn("_clicked", F.coalesce(F.col("label") > 0, F.lit(False)))
+    sums = with_weights(rows, spec, weights, "_clicked", loss_sums(absent_weights(spec, weights), tower, bias), "f long, n long, loss double")
     sums = {r["f"]: r for r in sums.groupBy("f").agg(F.sum("n").alias("n"), F.sum("loss").alias("loss")).collect()}  # one row per feature
     examples, loss = (sums[ALL]["n"], sums[ALL]["loss"]) if sums else (0, 0.0)
     mean = lambda total: total / examples if examples else None

@@ -97,3 +97,13 @@ def test_weights_by_hand(spark):
     got = {(r["_row"], r["feature"]): (r["linear"], r["vector"][:2]) for r in scoring.embedding_lookup(encoded, SPEC, weights).collect()}
     want = {(1, "f1"): (0.5, [1, 0]), (1, "f2"): (0, [0, 0]), (1, "f51"): (4, [2, 1]), (2, "f1"): (0, [0, 0]), (2, "f2"): (0, [0, 0]), (2, "f51"): (0, [0, 0])}
     assert got == {k: v for k, v in want.items() if k[1] in SPEC.trained()}
+
+
+ENCODED = "_row long, sparse map<string,bigint>, varlen map<string,array<bigint>>"
+
+
+def test_weights_of_repeated_keys(spark):
+    encoded = spark.createDataFrame([(1, {"f1": 1, "f2": 0}, {"f51": [2]}), (1, {"f1": 0, "f2": 0}, {"f51": [0]})], ENCODED)
+    weights = spark.createDataFrame([("f1", 1, 2.0, [1.0] * 4)], "feature string, id long, weight double, vector array<float>")
+    got = [(r["feature"], r["linear"]) for r in scoring.embedding_lookup(encoded, SPEC, weights).collect()]
+    assert sorted(got) == [("f1", 0), ("f1", 2), ("f2", 0), ("f2", 0), ("f51", 0), ("f51", 0)]
