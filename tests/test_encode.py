@@ -107,3 +107,14 @@ def test_weights_of_repeated_keys(spark):
     weights = spark.createDataFrame([("f1", 1, 2.0, [1.0] * 4)], "feature string, id long, weight double, vector array<float>")
     got = [(r["feature"], r["linear"]) for r in scoring.embedding_lookup(encoded, SPEC, weights).collect()]
     assert sorted(got) == [("f1", 0), ("f1", 2), ("f2", 0), ("f2", 0), ("f51", 0), ("f51", 0)]
+
+
+def test_assembled_without_row_by_row_work(spark, capsys):
+    encoded = spark.createDataFrame([(1, {"f1": 1, "f2": 0}, {"f51": [2, 1, 2, 0]}), (1, {"f1": 0, "f2": 0}, {"f51": [0]})], ENCODED)
+    sizes = spark.createDataFrame([("f1", 3), ("f2", 2), ("f51", 3)], "feature string, rows long")
+    assembled = scoring.assemble_features(encoded, SPEC, sizes, "_row")
+    want = [("f1", 0, 1), ("f1", 1, 1), ("f2", 3, 1), ("f2", 3, 1), ("f51", 6, 1 / 3), ("f51", 7, 2 / 3)]
+    assert sorted((r["feature"], r["index"], r["weight"]) for r in assembled.collect()) == want
+    assembled.explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Generate" not in plan
