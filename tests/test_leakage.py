@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from clicktable.operators.leakage import count_seen
+from clicktable.operators.leakage import count_seen, with_content
 from clicktable.plans import click_logs
 from clicktable.spec import FeatureSpec
 
@@ -27,6 +27,12 @@ def test_same_ids_in_the_same_order_are_the_same_example(spark):
     assert count_seen(frames[0].limit(0), frames[1], SPEC).count() == 0
 
 
+def test_digest_of_the_trained_features(spark):
+    rows = [row(1, 1, 4, 1, [1, 2, 0]), (2, 0, {"f9": 7, "f1": 4}, {"f5": [1, 2, 0]}), row(3, 1, 4, 1, [1, 2]), row(4, 1, 5, 1, [1, 2, 0])]
+    found = [r["_same"] for r in with_content(spark.createDataFrame(rows, SCHEMA), SPEC).orderBy("line_id").collect()]
+    assert found[0] == found[1] and len(set(found)) == 3
+
+
 def test_valid_rows_of_a_log(spark, odd):
     _, spec = click_logs.load(spark, odd)
     rows = click_logs.prepare_ctr_dataset(spark, odd).collect()
