@@ -80,7 +80,7 @@ class GrowingDataset:
             self.publish()  # an earlier run may have stopped before
             return self.spark.read.parquet(entry["encoded"])
         own = f"{self.root}/deliveries/{name}-{uuid.uuid4().hex[:12]}"
-        examples = write_examples(lines, spec, f"{own}/examples", f"{own}/quarantine")
+        examples = write_examples(lines, f"{own}/examples", f"{own}/quarantine")
         counts = staged(voc.value_counts(examples, spec), "value-counts")
         vocab = self.vocab()
         added = new_values(counts, vocab)

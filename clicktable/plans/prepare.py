@@ -4,7 +4,7 @@ Stages, each ending in a written table so that later stages (and a lost
 executor) never recompute the parse:
 
 1. parse every line, writing rejected lines with their reason to
-   ``quarantine/`` and accepted wide examples to ``examples/``;
+   ``quarantine/`` and accepted ones, their tokens as numbers, to ``examples/``;
 2. count values per feature with one partial aggregate (``value_counts/``);
 3. fit both vocabularies from the counts and write them one part per feature
    (``vocab/feature=<name>/``);
@@ -102,10 +102,10 @@ def load_manifest(path: str) -> tuple[dict, dict, dict, int, int]:
     return sparse_max, varlen_max, pads, n_train, n_valid
 
 
-def write_examples(lines: DataFrame, spec: FeatureSpec, examples: str, quarantine: str) -> DataFrame:
+def write_examples(lines: DataFrame, examples: str, quarantine: str) -> DataFrame:
     """Parse lines, write accepted examples and rejected lines to new folders, and return the examples read back."""
     parse.quarantine_bad_lines(lines).write.parquet(quarantine)
-    found = parse.line_examples(lines, spec)
+    found = parse.numbered_examples(lines)
     found.write.parquet(examples)
     return lines.sparkSession.read.schema(found.schema).parquet(examples)
 
@@ -141,7 +141,7 @@ def prepare_dataset(
     ds = PreparedDataset(run_root, shard_dirs, manifest_path)
 
     # 1. parse
-    examples = write_examples(lines, spec, ds.path("examples"), ds.path("quarantine"))
+    examples = write_examples(lines, ds.path("examples"), ds.path("quarantine"))
 
     # 2. value counts (the vocabulary's input and the hot-value statistics)
     fit_rows = examples if fit_on is None else examples.filter(F.col("split") == fit_on)

@@ -98,3 +98,18 @@ def test_lines_parse_and_pivot_in_one_pass(spark):
 def test_only_tokens_of_declared_slots_are_kept(spark):
     found = parse.filter_slots(parse.unpack_tokens(parse.parse_log_lines(lines(spark).filter("line_id = 2"))), SPEC)
     assert sorted(map(tuple, found.collect())) == [(2, 0, "f1", "sparse", "42"), (2, 1, "f1", "sparse", "9")]
+
+
+def test_numbered_examples_count_and_encode_like_wide_ones(spark):
+    spec = FeatureSpec.build([1, 600], {51: 3})
+    # Slot 600 takes a number above 2**63; the last two tokens belong to no feature.
+    high = f"{600 * 2**54 + 5} {2**64} -7"
+    rows = lines(spark).union(spark.createDataFrame([(9, "train", "t/a", 4, f"1 | 918734323983581187 {high}")], SCHEMA))
+    numbered, wide = parse.numbered_examples(rows), parse.line_examples(rows, spec)
+    assert dict(numbered.dtypes)["tokens"] == "array<bigint>"
+    counts = [sorted(map(tuple, vocab.value_counts(x, spec).collect())) for x in (numbered, wide)]
+    assert counts[0] == counts[1] and ("f600", "sparse", "5", 1) in counts[0]
+    words = vocab.fit_vocab(vocab.value_counts(wide, spec), spec).localCheckpoint()
+    for room in (1000, 0):
+        encoded = [sorted(map(str, encode.encode_examples(x, spec, words, dictionary_bytes=room).collect())) for x in (numbered, wide)]
+        assert encoded[0] == encoded[1] and len(encoded[0]) == 6
