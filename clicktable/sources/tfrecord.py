@@ -11,7 +11,8 @@ them start is noted in ``<folder>.index``, beside the folder.  Each task verifie
 features and yields Arrow batches.  A record cut short or with a bad
 checksum fails the read, naming the file.
 
-Writing: each task writes its partition to a temporary file in a staging
+Writing: rows become framed records before they are dealt over files, so that each
+crosses a shuffle as one binary value.  Each task writes its partition to a temporary file in a staging
 folder beside the target; only the driver-side commit moves the files of successful tasks into
 the target under their final names (``part-00000.tfrecords`` ...), so task
 retries and speculative attempts leave no duplicate or partial shards.
@@ -83,6 +84,16 @@ def frame_records(payloads: list[bytes]) -> bytes:
     return b"".join(parts)
 
 
+def framed_batches(batches):
+    """Arrow function that makes one framed ``Example`` of each row."""
+    for whole in batches:
+        for low in range(0, whole.num_rows, BATCH):
+            payloads = examples.encode(whole.slice(low, BATCH)).to_pylist()
+            sizes = np.fromiter(map(len, payloads), np.int64, len(payloads)) + _HEADER.size + _FOOTER.size
+            records = examples.binary(np.frombuffer(frame_records(payloads), np.uint8), sizes)
+            yield pa.RecordBatch.from_pydict({"record": records.cast(pa.binary())})
+
+
 def shard_name(path: str) -> str:
     """A record file's folder and name, the same wherever the folder lies."""
     return "/".join(path.split("/")[-2:])
@@ -277,12 +288,11 @@ class _Writer(DataSourceArrowWriter):
         system, at = storage.locate(temp)
         with system.open_output_stream(at, compression=None) as fh:
             for batch in iterator:
-                payloads = examples.encode(batch).to_pylist()
+                framed, _ = examples.parts(batch.column("record").cast(pa.large_binary()))
                 if size - starts[-1][0] >= self.span:
                     starts.append((size, count))
-                framed = frame_records(payloads)
                 fh.write(framed)
-                size, count = size + len(framed), count + len(payloads)
+                size, count = size + len(framed), count + batch.num_rows
         return _Written(part, temp, size, starts)
 
     def commit(self, messages):
@@ -379,12 +389,13 @@ def write_tfrecords(df: DataFrame, path: str, mode: str = "error", files: int |
     path, tag = path.rstrip("/"), uuid.uuid4().hex[:12]
     left_over = set(storage.names(path)) - {f"part-{i:05d}{SUFFIX}" for i in range(files or 0)}
     target = f"{path}.new-{tag}" if left_over and mode == "overwrite" else path
+    records = df.mapInArrow(framed_batches, "record binary")
     if files:
-        df = df.repartition(files)
+        records = records.repartition(files)
     # On the target's file system, so that the commit only renames.
     staging = f"{path}.staging-{tag}"
     storage.make_folder(staging)
-    writer = df.write.format(FORMAT).option("path", target).option("stagingDir", staging).option("span", span)
+    writer = records.write.format(FORMAT).option("path", target).option("stagingDir", staging).option("span", span)
     if mode == "append":
         # appended files carry the run's tag so they never replace earlier ones
         writer = writer.option("nameTag", f"-{tag}")

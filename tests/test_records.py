@@ -1,9 +1,10 @@
 import os
 import struct
 
+import pyarrow as pa
 import pytest
 
-from clicktable.sources import tfrecord
+from clicktable.sources import examples, tfrecord
 from clicktable.sources.crc32c import crc32c, mask
 from clicktable.sources.example_proto import Example
 
@@ -73,3 +74,10 @@ def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
     tfrecord.write_tfrecords(rows.repartition(2), str(tmp_path / "parts"), mode="overwrite", span=100_000)
     tfrecord.write_tfrecords(rows, str(tmp_path / "parts"), mode="overwrite", span=100_000)
     assert read("parts").filter("x != pos").count() == 0 and read("parts").count() == 30_000
+
+
+def test_rows_are_framed_one_by_one():
+    batch = pa.RecordBatch.from_pydict({"a": pa.array([1, None, 300]), "b": pa.array([[1, 2], [], None])})
+    payloads = examples.encode(batch).to_pylist()
+    framed = [r for b in tfrecord.framed_batches([batch.slice(0, 2), batch.slice(2)]) for r in b.column("record").to_pylist()]
+    assert framed == [tfrecord.frame_records([p]) for p in payloads]
