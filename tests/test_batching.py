@@ -1,6 +1,8 @@
 from pyspark.sql import functions as F
 
 from clicktable.operators import batching
+from clicktable.plans import click_logs
+from clicktable.sources import tfrecord
 
 
 def brute_interleave(files, cycle, block):
@@ -54,3 +56,10 @@ def test_split_size(spark):
     df = spark.range(1001).withColumnRenamed("id", "k")
     s = batching.train_valid_split(df, "k", 0.33, 42)
     assert s.filter(F.col("split") == "valid").count() == 331
+
+
+def test_order_of_batches_reads_shards_once(spark, sf001):
+    def reads(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count(tfrecord.FORMAT)
+
+    assert reads(click_logs.assign_shards(spark, sf001)) == 0
