@@ -63,3 +63,4 @@ def test_order_of_batches_reads_shards_once(spark, sf001):
         return df._jdf.queryExecution().optimizedPlan().toString().count(tfrecord.FORMAT)
 
     assert reads(click_logs.assign_shards(spark, sf001)) == 0
+    assert reads(click_logs.training_records(spark, sf001)) == 2  # one for each split
