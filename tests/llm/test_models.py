@@ -71,6 +71,14 @@ def test_probabilities_of_all_words_sum_to_one():
     assert after[:3].sum() > 0.9 > before[:3].sum()
 
 
+def test_slopes_of_one_weight_add_up():
+    model, slots = Part(class_tree(np.ones(4))), np.array([9, 5, 9, 9], np.uint64)
+    for slopes in ([1.0, 2.0, 3.0, -1.0], [0.5, 0.0, 0.5, 0.0]):
+        model.update(slots, model.cells[slots], np.array(slopes, np.float32), 0.1)
+    held = model.cells.view(np.float32).reshape(-1, 2)
+    assert np.allclose(held[[5, 9]], [[0.1, 4], [0.1 + 0.1 / 10**0.5, 10]], atol=1e-5) and np.count_nonzero(held) == 4
+
+
 def test_quality_of_held_out_texts(spark):
     good = lambda i: f"A plain sentence about number {i}, written with care. " * (1 + i % 7)
     bad = lambda i: f"BUY!! {i} $$$ NOW!! ### " * (1 + i % 7)
