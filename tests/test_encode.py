@@ -1,5 +1,7 @@
+import pyarrow as pa
 import pytest
 
+from clicktable.functions.arrays import packed, unpacked
 from clicktable.operators import encode, scoring
 from clicktable.spec import FeatureSpec
 
@@ -118,3 +120,10 @@ def test_assembled_without_row_by_row_work(spark, capsys):
     assembled.explain()
     plan = capsys.readouterr().out
     assert "MapInArrow" in plan and "Generate" not in plan
+
+
+def test_blocks_are_packed_small():
+    lines = pa.RecordBatch.from_pydict({"line_id": pa.array(range(4096)), "sparse": pa.array([[("f1", 3), ("f2", 0)]] * 4096, pa.map_(pa.string(), pa.int64()))})
+    value = packed(lines)
+    assert len(value) < lines.nbytes / 4
+    assert unpacked(pa.chunked_array([pa.array([None, value], pa.binary())])).equals(lines)
