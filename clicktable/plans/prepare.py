@@ -3,8 +3,8 @@
 Stages, each ending in a written table so that later stages (and a lost
 executor) never recompute the parse:
 
-1. parse every line, writing rejected lines with their reason to
-   ``quarantine/`` and accepted ones, their tokens as numbers, to ``examples/``;
+1. parse every line once, writing its tokens as numbers, or why it was rejected,
+   to ``examples/``, and from there rejected lines to ``quarantine/``;
 2. count values per feature with one partial aggregate (``value_counts/``);
 3. fit both vocabularies from the counts and write them one part per feature
    (``vocab/feature=<name>/``);
@@ -56,7 +56,7 @@ class PreparedDataset:
         return spark.read.parquet(self.path("encoded"))
 
     def examples(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path("examples"))
+        return accepted(spark.read.parquet(self.path("examples")))
 
     def vocab(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path("vocab"))
@@ -103,11 +103,17 @@ def load_manifest(path: str) -> tuple[dict, dict, dict, int, int]:
 
 
 def write_examples(lines: DataFrame, examples: str, quarantine: str) -> DataFrame:
-    """Parse lines, write accepted examples and rejected lines to new folders, and return the examples read back."""
-    parse.quarantine_bad_lines(lines).write.parquet(quarantine)
-    found = parse.numbered_examples(lines)
+    """Parse lines once, write them and, to a folder of their own, rejected ones, and return the accepted examples read back."""
+    found = parse.numbered_lines(lines)
     found.write.parquet(examples)
-    return lines.sparkSession.read.schema(found.schema).parquet(examples)
+    found = lines.sparkSession.read.schema(found.schema).parquet(examples)
+    found.filter("reason IS NOT NULL").select("line_id", "file_name", "line_no", "line", "reason").write.parquet(quarantine)
+    return accepted(found)
+
+
+def accepted(lines: DataFrame) -> DataFrame:
+    """Examples among lines that :func:`write_examples` wrote."""
+    return lines.filter("reason IS NULL").select("line_id", "split", "label", "tokens")
 
 
 def prepare_dataset(

@@ -1,3 +1,4 @@
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from clicktable.operators import encode, parse, vocab
@@ -113,3 +114,20 @@ def test_numbered_examples_count_and_encode_like_wide_ones(spark):
     for room in (1000, 0):
         encoded = [sorted(map(str, encode.encode_examples(x, spec, words, dictionary_bytes=room).collect())) for x in (numbered, wide)]
         assert encoded[0] == encoded[1] and len(encoded[0]) == 6
+
+
+def test_one_pass_gives_examples_and_rejected_lines(spark):
+    rows = lines(spark)
+    once = parse.numbered_lines(rows)
+    found = sorted(map(str, once.filter("reason IS NULL").select("line_id", "split", "label", "tokens").collect()))
+    assert found == sorted(map(str, parse.numbered_examples(rows).collect())) and found
+    assert not once.filter("reason IS NULL AND line IS NOT NULL").count()
+    rejected = once.filter("reason IS NOT NULL").select("line_id", "file_name", "line_no", "line", "reason")
+    assert sorted(map(str, rejected.collect())) == sorted(map(str, parse.quarantine_bad_lines(rows).collect()))
+    assert rejected.count() == rows.count() - len(found) > 0
+
+
+def test_signed_and_long_tokens_are_numbered():
+    texts = ["7", "+7", "-7", str(2**63 + 1), str(2**64 - 1), str(2**64), "0" * 30 + "5"]
+    numbers, kept = parse.packed_numbers(pa.array(texts))
+    assert numbers.tolist() == [7, 7, 0, 2**63 + 1, 2**64 - 1, 0, 5] and kept.tolist() == [True, True, False, True, True, False, True]
